@@ -29,25 +29,29 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral() else str(v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     return v
 
 
+def _exact(v):
+    return _norm(v, 17)
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
         return all(_close(x, y) for x, y in zip(a, b))
     return a == b
@@ -64,7 +68,11 @@ def assert_same_rows(actual_rows, expected_rows, columns=None):
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if Counter(actual) == Counter(expected):
         return
-    a_sorted, e_sorted = sorted(actual, key=_key), sorted(expected, key=_key)
+    def coarse(r):
+        return _key(tuple(_norm(v, 6) for v in r))
+
+    a_sorted = sorted((tuple(_exact(v) for v in r) for r in actual_rows), key=coarse)
+    e_sorted = sorted((tuple(_exact(v) for v in r) for r in expected_rows), key=coarse)
     for a, e in zip(a_sorted, e_sorted):
         assert _close(a, e), f"row differs: {a} != {e} (columns {columns})"
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aferir.plans import cleaning, profiling, quality
+from aferir.plans import analytics, cleaning, profiling, quality, stations
 from tests.compare import compare_with_sql
 
 JOBS = [
@@ -28,6 +28,21 @@ JOBS = [
     (quality.conflicting_observations, quality.CONFLICTING_OBSERVATIONS_SQL),
     (quality.tax_id_anomalies, quality.TAX_ID_ANOMALIES_SQL),
     (quality.target_type_violations, quality.TARGET_TYPE_VIOLATIONS_SQL),
+    (analytics.price_summary_by_state_product_period, analytics.PRICE_SUMMARY_BY_STATE_PRODUCT_PERIOD_SQL),
+    (analytics.price_summary_by_city_product_month, analytics.PRICE_SUMMARY_BY_CITY_PRODUCT_MONTH_SQL),
+    (analytics.ethanol_gasoline_ratio, analytics.ETHANOL_GASOLINE_RATIO_SQL),
+    (analytics.brand_price_comparison, analytics.BRAND_PRICE_COMPARISON_SQL),
+    (analytics.semester_price_change, analytics.SEMESTER_PRICE_CHANGE_SQL),
+    (analytics.monthly_price_index, analytics.MONTHLY_PRICE_INDEX_SQL),
+    (analytics.cheapest_stations_top_k, analytics.CHEAPEST_STATIONS_TOP_K_SQL),
+    (analytics.station_price_rank, analytics.STATION_PRICE_RANK_SQL),
+    (analytics.price_outliers, analytics.PRICE_OUTLIERS_SQL),
+    (analytics.stations_per_brand_state, analytics.STATIONS_PER_BRAND_STATE_SQL),
+    (analytics.regional_price_rollup, analytics.REGIONAL_PRICE_ROLLUP_SQL),
+    (stations.station_latest_attributes, stations.STATION_LATEST_ATTRIBUTES_SQL),
+    (stations.station_brand_history, stations.STATION_BRAND_HISTORY_SQL),
+    (stations.station_survey_frequency, stations.STATION_SURVEY_FREQUENCY_SQL),
+    (stations.station_price_changes, stations.STATION_PRICE_CHANGES_SQL),
 ]
 
 
