@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from aferir.columns import REQUIRED_COLUMNS
-from aferir.functions import digits_only, half_of, is_station
+from aferir.functions import digits_only, folding, half_of, is_station
 from aferir.operators.clean import clean_mapping, parse_failures, target_rule_checks
 from aferir.operators.columns import col
 
@@ -100,18 +99,12 @@ def out_of_domain(clean: DataFrame, domain: DataFrame, columns: Sequence[str]) -
     return counted.join(known, ["column_name", "value"], "left_anti")
 
 
-def fold_text(s: pd.Series) -> pd.Series:
-    """Unicode NFC, surrounding white space removed, then upper case."""
-    return s.map(
-        lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().upper()
-    )
-
-
-_fold_udf = F.pandas_udf(fold_text, StringType())
+cloudpickle.register_pickle_by_value(folding)
+_fold_udf = F.pandas_udf(folding.fold_text, StringType())
 
 
 def spelling_variants(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct raw values that share their folded form (see ``fold_text``) with
+    """Distinct raw values that share their folded form (see ``folding.fold_text``) with
     another raw value of the same column, with their row counts.
 
     Values are counted before folding, so Python sees each distinct value once.

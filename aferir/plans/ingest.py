@@ -106,3 +106,32 @@ def tag_period(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("semestre_ref").alias("listed_semestre"),
     )
     return tag_period_from_path(records, "uri")
+
+
+# Logged ingest attempts per published file, and whether it still needs ingesting.
+INGEST_ATTEMPTS_REPORT_SQL = """
+WITH e AS (SELECT run_id, uri, status, started_at, finished_at, message, count(*) AS copies
+           FROM ingest_log GROUP BY ALL),
+f AS (SELECT uri, count(*) AS attempts,
+             count(*) FILTER (WHERE status = 'ok') AS ok_attempts,
+             count(*) FILTER (WHERE status = 'failed') AS failed_attempts,
+             count(*) FILTER (WHERE status = 'started') AS unfinished_attempts,
+             sum(copies - 1) AS duplicate_entries,
+             arg_max(status, (started_at, status)) AS last_status,
+             max(started_at) AS last_started_at
+      FROM e GROUP BY uri)
+SELECT a.uri, a.ano_ref, a.semestre_ref, coalesce(attempts, 0) AS attempts,
+       coalesce(ok_attempts, 0) AS ok_attempts, coalesce(failed_attempts, 0) AS failed_attempts,
+       coalesce(unfinished_attempts, 0) AS unfinished_attempts,
+       coalesce(duplicate_entries, 0) AS duplicate_entries, last_status, last_started_at,
+       coalesce(ok_attempts, 0) = 0 AS needs_ingest
+FROM survey_archives a LEFT JOIN f USING (uri)
+"""
+
+
+def ingest_attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published file: logged attempts, failures, unfinished attempts,
+    duplicate log entries, last status, and whether it still needs ingesting."""
+    return ingest.attempt_summary(
+        read_table(spark, data_dir, "ingest_log"), read_table(spark, data_dir, "survey_archives")
+    )
