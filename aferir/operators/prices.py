@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aferir.columns import ETHANOL, GASOLINE
 from aferir.functions import half_of, is_station, month_start, period_index
+from aferir.operators.joins import broadcast_if_small
 from aferir.operators.quantiles import exact_quantiles
 
 
@@ -251,12 +252,14 @@ def outliers(clean: DataFrame, f: float = 3.0) -> DataFrame:
     """Rows whose price lies outside ``[q1 - f*IQR, q3 + f*IQR]`` of their fuel and
     half-year, with the exact quartiles and the side.
 
-    The quartiles table has one row per (fuel, half-year); the adaptive planner
-    broadcasts it when its measured size allows, otherwise it is a shuffle join.
+    The quartiles table has one row per (fuel, half-year); it is broadcast after a
+    size check, so the rows are never shuffled by a key with a few huge groups.
     """
     group = ["produto", "ano", "semestre"]
     rows = with_half_year(clean)
-    quartiles = exact_quantiles(rows, group, "valor_venda", {"q1": 0.25, "q3": 0.75})
+    quartiles = broadcast_if_small(
+        exact_quantiles(rows, group, "valor_venda", {"q1": 0.25, "q3": 0.75})
+    )
     iqr = F.col("q3") - F.col("q1")
     side = F.when(F.col("valor_venda") < F.col("q1") - f * iqr, F.lit("low")).when(
         F.col("valor_venda") > F.col("q3") + f * iqr, F.lit("high")

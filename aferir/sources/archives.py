@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aferir.columns import SOURCE_COLUMNS, plain_name
+from aferir.operators.joins import broadcast_if_small
 from aferir.sources import readers
 
 # Executors unpickle the reader functions by value, so they need no installed copy
@@ -70,9 +71,10 @@ def file_statuses(staged: DataFrame) -> DataFrame:
 def loaded_records(staged: DataFrame) -> DataFrame:
     """Records of the files that loaded whole; records of failed files are dropped.
 
-    The semi join's right side has one row per loaded file.
+    The semi join's right side has one row per loaded file and is broadcast after
+    a size check, so records are not shuffled by file.
     """
-    ok = file_statuses(staged).where(F.col("loaded")).select("uri")
+    ok = broadcast_if_small(file_statuses(staged).where(F.col("loaded")).select("uri"))
     return staged.where(F.col("kind") == "record").join(ok, "uri", "left_semi")
 
 

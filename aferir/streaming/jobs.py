@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aferir.columns import CLEAN_COLUMNS
 from aferir.functions import month_start
@@ -19,7 +20,7 @@ from aferir.operators.columns import missing_value
 from aferir.plans.cleaning import CLEAN_ROWS_SQL
 from aferir.session import run_dir
 from aferir.sinks import target as tgt
-from aferir.sinks.tables import read_if_exists
+from aferir.sinks.tables import ensure_table
 
 
 def survey_stream(
@@ -52,24 +53,28 @@ class AppendWithIds:
     in the target it is skipped, otherwise it is appended with the same ids.
     """
 
+    LEDGER = StructType(
+        [StructField("batch", LongType()), StructField("first_id", LongType()), StructField("n", LongType())]
+    )
+
     def __init__(self, table: str, ledger: str):
         self.table = table
         self.ledger = ledger
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entry_path = f"{self.ledger}/batch={batch_id}"
-        entry = read_if_exists(spark, entry_path)
+        ledger = ensure_table(spark, self.ledger, self.LEDGER)
+        entry = ledger.where(F.col("batch") == batch_id).first()
         clean = clean_prices(batch, strict=False)
         if entry is None:
             last = tgt.max_id(spark, self.table)
             rows = tgt.prepare_load(clean, last)
             n = rows.count()
-            spark.createDataFrame([(batch_id, last + 1, n)], "batch long, first_id long, n long").write.mode(
-                "overwrite"
-            ).parquet(entry_path)
+            spark.createDataFrame([(batch_id, last + 1, n)], self.LEDGER).write.mode(
+                "append"
+            ).parquet(self.ledger)
         else:
-            first, n = entry.select("first_id", "n").first()
+            first, n = entry["first_id"], entry["n"]
             spark.catalog.refreshTable(self.table)
             done = (
                 spark.table(self.table)
