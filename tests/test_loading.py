@@ -161,3 +161,17 @@ def test_ingest_clean_load(spark, sf01):
     rows = loading.ingest_clean_load(spark, sf01).collect()
     _assert_dense([r["id"] for r in rows], _max_id(spark, sf01))
     assert len(rows) > 0
+
+
+def test_remove_duplicate_loads(spark, sf01):
+    name = loading.working_target(spark, sf01)
+    before = tgt.target_rows(spark, name)
+    groups = loading.target_duplicate_loads(spark, sf01).collect()
+    drops = {i for g in groups for i in g["drop_ids"]}
+    n_before = before.count()
+    untouched = Counter(before.where(~F.col("id").isin(list(drops))).collect())
+    assert tgt.remove_duplicate_loads(spark, name) == len(drops)
+    after = tgt.target_rows(spark, name)
+    assert Counter(after.collect()) == untouched
+    assert after.count() == n_before - len(drops)
+    assert tgt.remove_duplicate_loads(spark, name) == 0
