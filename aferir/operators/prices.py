@@ -198,7 +198,8 @@ def cheapest_stations(clean: DataFrame, k: int = 5, month=None) -> DataFrame:
     rank ``k`` included.
 
     The default month is a scalar subquery, so it is planned with the query and
-    never comes back to the driver.
+    never comes back to the driver. The rank filter lets Spark keep only the best
+    ``k`` ranks per city before the window's shuffle completes.
     """
     if month is None:
         target = clean.select(F.max(month_start("data_coleta"))).scalar()
@@ -206,22 +207,14 @@ def cheapest_stations(clean: DataFrame, k: int = 5, month=None) -> DataFrame:
         target = F.lit(month).cast("date")
     station_means = (
         clean.where(is_station("cnpj") & F.col("cidade").isNotNull())
-        .where(month_start("data_coleta") == target)
-        .groupBy("uf", "cidade", "produto", "cnpj")
+        .withColumn("month", month_start("data_coleta"))
+        .where(F.col("month") == target)
+        .groupBy("uf", "cidade", "produto", "month", "cnpj")
         .agg(F.count(F.lit(1)).alias("rows"), F.avg("valor_venda").alias("avg_price"))
     )
     city = Window.partitionBy("uf", "cidade", "produto").orderBy("avg_price")
     ranked = station_means.withColumn("price_rank", F.rank().over(city))
-    return ranked.where(F.col("price_rank") <= k).select(
-        "uf",
-        "cidade",
-        "produto",
-        target.alias("month"),
-        "cnpj",
-        "rows",
-        "avg_price",
-        "price_rank",
-    )
+    return ranked.where(F.col("price_rank") <= k)
 
 
 def station_rank(clean: DataFrame) -> DataFrame:
@@ -286,29 +279,34 @@ def outliers(clean: DataFrame, f: float = 3.0) -> DataFrame:
 
 def brand_station_share(clean: DataFrame) -> DataFrame:
     """Distinct stations per (uf, bandeira, half-year) and their share of the state's
-    stations under any brand that half-year."""
-    pairs = (
+    stations under any brand that half-year.
+
+    One grouping-sets aggregation yields the distinct (station, brand) pairs and the
+    distinct stations per state together (one scan, one shuffle); counting them is a
+    second, small aggregation, and a window over that small table attaches each
+    state's count to its brands.
+    """
+    keys = ["uf", "ano", "semestre", "cnpj", "bandeira"]
+    distinct = (
         with_half_year(clean.where(is_station("cnpj") & F.col("bandeira").isNotNull()))
-        .select("uf", "bandeira", "ano", "semestre", "cnpj")
-        .distinct()
+        .groupingSets([keys, keys[:4]], *keys)
+        .agg(F.grouping_id().alias("__gid"))
     )
-    per_brand = pairs.groupBy("uf", "bandeira", "ano", "semestre").agg(
-        F.count(F.lit(1)).alias("stations")
+    counted = distinct.groupBy("uf", "ano", "semestre", "bandeira", "__gid").agg(
+        F.count(F.lit(1)).alias("__stations")
     )
-    per_state = (
-        pairs.select("uf", "ano", "semestre", "cnpj")
-        .distinct()
-        .groupBy("uf", "ano", "semestre")
-        .agg(F.count(F.lit(1)).alias("state_stations"))
+    state = Window.partitionBy("uf", "ano", "semestre")
+    both = counted.withColumn(
+        "state_stations", F.max(F.when(F.col("__gid") == 1, F.col("__stations"))).over(state)
     )
-    return per_brand.join(per_state, ["uf", "ano", "semestre"]).select(
+    return both.where(F.col("__gid") == 0).select(
         "uf",
         "bandeira",
         "ano",
         "semestre",
-        "stations",
+        F.col("__stations").alias("stations"),
         "state_stations",
-        (F.col("stations") / F.col("state_stations")).alias("share"),
+        (F.col("__stations") / F.col("state_stations")).alias("share"),
     )
 
 
