@@ -17,6 +17,21 @@ from aferir.operators.joins import broadcast_if_small
 from aferir.operators.quantiles import exact_quantiles
 
 
+# Exact type for prices: the parsed doubles come from decimal text, and a cast
+# to decimal recovers that text's value, so sums and means are exact and equal
+# means compare equal when ranking.
+EXACT_PRICE = "decimal(28,9)"
+
+
+def exact_price(name: str = "valor_venda") -> Column:
+    return F.col(name).cast(EXACT_PRICE)
+
+
+def exact_mean(name: str = "valor_venda") -> Column:
+    """Mean price in decimal arithmetic; rank by this, report it as a double."""
+    return F.avg(exact_price(name))
+
+
 def with_half_year(clean: DataFrame) -> DataFrame:
     """Add ``ano`` and ``semestre``: the half-year of the survey date."""
     return clean.withColumns(
@@ -125,23 +140,26 @@ def brand_comparison(clean: DataFrame) -> DataFrame:
     per_brand = (
         with_half_year(clean)
         .groupBy(*group, "bandeira")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("valor_venda").alias("__sum"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(exact_price()).cast(EXACT_PRICE).alias("__sum"),
+        )
     )
     whole = Window.partitionBy(*group)
     with_all = per_brand.withColumn(
-        "all_avg", F.sum("__sum").over(whole) / F.sum("rows").over(whole)
+        "__all", F.sum("__sum").over(whole).cast(EXACT_PRICE) / F.sum("rows").over(whole)
     )
     brands = with_all.where(F.col("bandeira").isNotNull()).withColumn(
-        "avg_price", F.col("__sum") / F.col("rows")
+        "__mean", F.col("__sum") / F.col("rows")
     )
     return brands.select(
         *group,
         "bandeira",
         "rows",
-        "avg_price",
-        "all_avg",
-        (F.col("avg_price") - F.col("all_avg")).alias("diff"),
-        F.rank().over(whole.orderBy("avg_price")).alias("brand_rank"),
+        F.col("__mean").cast("double").alias("avg_price"),
+        F.col("__all").cast("double").alias("all_avg"),
+        (F.col("__mean") - F.col("__all")).cast("double").alias("diff"),
+        F.rank().over(whole.orderBy("__mean")).alias("brand_rank"),
     )
 
 
@@ -210,11 +228,14 @@ def cheapest_stations(clean: DataFrame, k: int = 5, month=None) -> DataFrame:
         .withColumn("month", month_start("data_coleta"))
         .where(F.col("month") == target)
         .groupBy("uf", "cidade", "produto", "month", "cnpj")
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("valor_venda").alias("avg_price"))
+        .agg(F.count(F.lit(1)).alias("rows"), exact_mean().alias("__mean"))
     )
-    city = Window.partitionBy("uf", "cidade", "produto").orderBy("avg_price")
+    city = Window.partitionBy("uf", "cidade", "produto").orderBy("__mean")
     ranked = station_means.withColumn("price_rank", F.rank().over(city))
-    return ranked.where(F.col("price_rank") <= k)
+    return ranked.where(F.col("price_rank") <= k).select(
+        "uf", "cidade", "produto", "month", "cnpj", "rows",
+        F.col("__mean").cast("double").alias("avg_price"), "price_rank",
+    )
 
 
 def station_rank(clean: DataFrame) -> DataFrame:
@@ -224,14 +245,16 @@ def station_rank(clean: DataFrame) -> DataFrame:
     means = (
         with_half_year(clean.where(is_station("cnpj") & F.col("cidade").isNotNull()))
         .groupBy(*group, "cnpj")
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("valor_venda").alias("avg_price"))
+        .agg(F.count(F.lit(1)).alias("rows"), exact_mean().alias("__mean"))
     )
     whole = Window.partitionBy(*group)
-    ranked = means.withColumns(
-        {
-            "price_rank": F.rank().over(whole.orderBy("avg_price")),
-            "stations": F.count(F.lit(1)).over(whole),
-        }
+    ranked = means.select(
+        *group,
+        "cnpj",
+        "rows",
+        F.col("__mean").cast("double").alias("avg_price"),
+        F.rank().over(whole.orderBy("__mean")).alias("price_rank"),
+        F.count(F.lit(1)).over(whole).alias("stations"),
     )
     return ranked.withColumn(
         "percentile",
@@ -243,19 +266,21 @@ def station_rank(clean: DataFrame) -> DataFrame:
 
 def outliers(clean: DataFrame, f: float = 3.0) -> DataFrame:
     """Rows whose price lies outside ``[q1 - f*IQR, q3 + f*IQR]`` of their fuel and
-    half-year, with the exact quartiles and the side.
+    half-year, with the exact quartiles and the side. Quartiles and fences are
+    computed in decimal arithmetic, so a price exactly on a fence is not flagged.
 
     The quartiles table has one row per (fuel, half-year); it is broadcast after a
     size check, so the rows are never shuffled by a key with a few huge groups.
     """
     group = ["produto", "ano", "semestre"]
-    rows = with_half_year(clean)
+    rows = with_half_year(clean).withColumn("__price", exact_price())
     quartiles = broadcast_if_small(
-        exact_quantiles(rows, group, "valor_venda", {"q1": 0.25, "q3": 0.75})
+        exact_quantiles(rows, group, "__price", {"__q1": 0.25, "__q3": 0.75})
     )
-    iqr = F.col("q3") - F.col("q1")
-    side = F.when(F.col("valor_venda") < F.col("q1") - f * iqr, F.lit("low")).when(
-        F.col("valor_venda") > F.col("q3") + f * iqr, F.lit("high")
+    factor = F.lit(f).cast("decimal(12,6)")
+    iqr = F.col("__q3") - F.col("__q1")
+    side = F.when(F.col("__price") < F.col("__q1") - factor * iqr, F.lit("low")).when(
+        F.col("__price") > F.col("__q3") + factor * iqr, F.lit("high")
     )
     return (
         rows.join(quartiles, group)
@@ -270,8 +295,8 @@ def outliers(clean: DataFrame, f: float = 3.0) -> DataFrame:
             "valor_venda",
             "ano",
             "semestre",
-            "q1",
-            "q3",
+            F.col("__q1").cast("double").alias("q1"),
+            F.col("__q3").cast("double").alias("q3"),
             "side",
         )
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def exact_quantiles(
@@ -17,8 +18,12 @@ def exact_quantiles(
     The values are first counted per (group, value), which is a map-side-combined
     aggregation, so a group with billions of rows becomes one row per distinct
     value. Only that histogram is ordered within each group to find cumulative
-    ranks; no group's rows are ever held by one task.
+    ranks; no group's rows are ever held by one task. For a decimal ``value`` the
+    interpolation is exact decimal arithmetic.
     """
+    from decimal import Decimal
+
+    exact = isinstance(df.schema[value].dataType, DecimalType)
     hist = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
@@ -35,7 +40,8 @@ def exact_quantiles(
     )
     aggs = []
     for name, p in probs.items():
-        pos = F.lit(p) * (F.col("__n") - 1)
+        share = F.lit(Decimal(str(p))) if exact else F.lit(p)
+        pos = share * (F.col("__n") - 1)
         for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("__start") <= rank) & (rank < F.col("__end"))
             aggs.append(F.max(F.when(hit, F.col(value))).alias(f"__{name}_{side}"))

@@ -83,7 +83,7 @@ a AS (SELECT produto, ano, semestre, avg(valor_venda) AS all_avg FROM h GROUP BY
 b AS (SELECT produto, ano, semestre, bandeira, count(*) AS rows, avg(valor_venda) AS avg_price
       FROM h WHERE bandeira IS NOT NULL GROUP BY ALL)
 SELECT b.produto, b.ano, b.semestre, bandeira, rows, avg_price, all_avg, avg_price - all_avg AS diff,
-       rank() OVER (PARTITION BY b.produto, b.ano, b.semestre ORDER BY avg_price) AS brand_rank
+       rank() OVER (PARTITION BY b.produto, b.ano, b.semestre ORDER BY round(avg_price, 9)) AS brand_rank
 FROM b JOIN a USING (produto, ano, semestre)
 """
 
@@ -135,7 +135,8 @@ s AS (SELECT uf, cidade, produto, t.month, cnpj, count(*) AS rows, avg(valor_ven
       WHERE cnpj IS NOT NULL AND cnpj <> '' AND cidade IS NOT NULL
         AND CAST(date_trunc('month', data_coleta) AS DATE) = t.month
       GROUP BY uf, cidade, produto, t.month, cnpj),
-r AS (SELECT *, rank() OVER (PARTITION BY uf, cidade, produto ORDER BY avg_price) AS price_rank FROM s)
+r AS (SELECT *, rank() OVER (PARTITION BY uf, cidade, produto ORDER BY round(avg_price, 9)) AS price_rank
+      FROM s)
 SELECT * FROM r WHERE price_rank <= 5
 """
 
@@ -154,7 +155,7 @@ WITH s AS (SELECT uf, cidade, produto, ano, semestre, cnpj, count(*) AS rows,
            FROM ({_HALF_ROWS_SQL}) h
            WHERE cnpj IS NOT NULL AND cnpj <> '' AND cidade IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, rank() OVER g AS price_rank, count(*) OVER g AS stations FROM s
-      WINDOW g AS (PARTITION BY uf, cidade, produto, ano, semestre ORDER BY avg_price
+      WINDOW g AS (PARTITION BY uf, cidade, produto, ano, semestre ORDER BY round(avg_price, 9)
                    RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
 SELECT *, CASE WHEN stations = 1 THEN 0.0 ELSE (price_rank - 1) / (stations - 1) END AS percentile
 FROM r
@@ -168,13 +169,14 @@ def station_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Prices outside the 3 x IQR fence of their fuel and half-year.
 PRICE_OUTLIERS_SQL = f"""
-WITH h AS ({_HALF_ROWS_SQL}),
-q AS (SELECT produto, ano, semestre, quantile_cont(valor_venda, 0.25) AS q1,
-             quantile_cont(valor_venda, 0.75) AS q3 FROM h GROUP BY ALL)
-SELECT cnpj, uf, cidade, produto, data_coleta, valor_venda, ano, semestre, q1, q3,
-       CASE WHEN valor_venda < q1 - 3 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+WITH h AS (SELECT *, CAST(valor_venda AS DECIMAL(18,9)) AS p FROM ({_HALF_ROWS_SQL}) x),
+q AS (SELECT produto, ano, semestre, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.75) AS q3
+      FROM h GROUP BY ALL)
+SELECT cnpj, uf, cidade, produto, data_coleta, valor_venda, ano, semestre,
+       CAST(q1 AS DOUBLE) AS q1, CAST(q3 AS DOUBLE) AS q3,
+       CASE WHEN p < q1 - 3 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
 FROM h JOIN q USING (produto, ano, semestre)
-WHERE valor_venda < q1 - 3 * (q3 - q1) OR valor_venda > q3 + 3 * (q3 - q1)
+WHERE p < q1 - 3 * (q3 - q1) OR p > q3 + 3 * (q3 - q1)
 """
 
 
