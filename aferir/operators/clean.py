@@ -31,13 +31,14 @@ def clean_mapping(df: DataFrame) -> Sequence[tuple[str, str]]:
     return CLEAN_FROM_STACKED
 
 
-def parse_survey_rows(df: DataFrame) -> DataFrame:
-    """The fourteen clean columns, renamed and parsed, before any row is dropped.
+def parse_survey_rows(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The fourteen clean columns, renamed and parsed, before any row is dropped,
+    followed by the raw ``carry`` columns unchanged.
 
     A date or price that does not parse becomes null. Prices that are already
     numeric are only cast to double.
     """
-    mapping = clean_mapping(df)
+    mapping = list(clean_mapping(df)) + [(c, c) for c in carry]
     selected = rename_columns(select_columns(df, [src for src, _ in mapping]), dict(mapping))
     price_type = selected.schema["valor_venda"].dataType
     price = (
@@ -93,7 +94,10 @@ def check_parseable(df: DataFrame) -> None:
 
 
 def clean_prices(
-    df: DataFrame, strict: bool = True, observation: Observation | None = None
+    df: DataFrame,
+    strict: bool = True,
+    observation: Observation | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Select and rename the fourteen survey columns, keep tax-id digits, parse dates
     and prices, and drop rows missing a required field.
@@ -104,11 +108,12 @@ def clean_prices(
 
     With an ``observation``, the input and kept row counts are gathered during the
     first action on the result, without a separate job. The observation sits under
-    the filter, so the null tests are then not pushed to the scan.
+    the filter, so the null tests are then not pushed to the scan. ``carry`` names
+    raw columns to keep, unchanged, after the fourteen.
     """
     if strict:
         check_parseable(df)
-    parsed = parse_survey_rows(df)
+    parsed = parse_survey_rows(df, carry)
     keep = complete(parsed, REQUIRED_COLUMNS)
     if observation is not None:
         parsed = parsed.observe(

@@ -335,6 +335,33 @@ def brand_station_share(clean: DataFrame) -> DataFrame:
     )
 
 
+def purchase_margin(clean_with_purchase: DataFrame) -> DataFrame:
+    """Per (uf, produto, half-year), over clean rows whose purchase price
+    (``valor_compra``) is known: rows, mean sale and purchase prices, mean margin
+    (sale minus purchase) and the margin as a percentage of the mean purchase price."""
+    rows = with_half_year(clean_with_purchase.where(F.col("valor_compra").isNotNull()))
+    sale, purchase = exact_price("valor_venda"), exact_price("valor_compra")
+    agg = rows.groupBy("uf", "produto", "ano", "semestre").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(sale).alias("__sale"),
+        F.avg(purchase).alias("__purchase"),
+        F.avg(sale - purchase).alias("__margin"),
+    )
+    return agg.select(
+        "uf",
+        "produto",
+        "ano",
+        "semestre",
+        "rows",
+        F.col("__sale").cast("double").alias("avg_sale"),
+        F.col("__purchase").cast("double").alias("avg_purchase"),
+        F.col("__margin").cast("double").alias("avg_margin"),
+        (100 * F.col("__margin").cast("double") / F.col("__purchase").cast("double")).alias(
+            "margin_pct"
+        ),
+    )
+
+
 def regional_rollup(clean: DataFrame) -> DataFrame:
     """Rows and mean price per fuel and half-year at three levels: (regiao, uf)
     'state', regiao 'region' and 'country'. One grouping-sets aggregation."""

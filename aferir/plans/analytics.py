@@ -215,3 +215,32 @@ GROUP BY GROUPING SETS ((produto, ano, semestre, regiao, uf), (produto, ano, sem
 def regional_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per fuel and half-year by state, region and whole country."""
     return prices.regional_rollup(_clean(spark, data_dir))
+
+
+# Sale against purchase price per state, fuel and half-year, where both are known.
+PURCHASE_MARGIN_BY_STATE_PERIOD_SQL = f"""
+WITH h AS (
+  SELECT c.*, CAST(year(data_coleta) AS INT) AS ano,
+         CASE WHEN month(data_coleta) <= 6 THEN 1 ELSE 2 END AS semestre,
+         CASE WHEN regexp_matches(valor_de_compra, '^ *[+-]?([0-9]+(,[0-9]*)?|,[0-9]+) *$')
+              THEN CAST(replace(trim(valor_de_compra), ',', '.') AS DOUBLE) END AS valor_compra
+  FROM ({CLEAN_ROWS_SQL.replace("unidade_de_medida AS unidade_medida,", "unidade_de_medida AS unidade_medida, valor_de_compra,")}) c)
+SELECT uf, produto, ano, semestre, count(*) AS rows, avg(valor_venda) AS avg_sale,
+       avg(valor_compra) AS avg_purchase, avg(valor_venda - valor_compra) AS avg_margin,
+       100 * avg(valor_venda - valor_compra) / avg(valor_compra) AS margin_pct
+FROM h WHERE valor_compra IS NOT NULL GROUP BY uf, produto, ano, semestre
+"""
+
+
+def purchase_margin_by_state_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sale and purchase prices and the retail margin per state, fuel and
+    half-year, over clean rows whose purchase price is known and parses."""
+    from pyspark.sql import functions as F
+
+    from aferir.functions import parse_decimal_comma
+
+    clean = clean_ops.clean_prices(
+        read_table(spark, data_dir, "survey_rows"), strict=False, carry=["valor_de_compra"]
+    )
+    with_purchase = clean.withColumn("valor_compra", parse_decimal_comma(F.col("valor_de_compra")))
+    return prices.purchase_margin(with_purchase)
