@@ -63,7 +63,7 @@ class AppendWithIds:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = ensure_table(spark, self.ledger, self.LEDGER)
+        ledger = spark.read.schema(self.LEDGER).parquet(self.ledger)
         entry = ledger.where(F.col("batch") == batch_id).first()
         clean = clean_prices(batch, strict=False)
         if entry is None:
@@ -89,6 +89,12 @@ class AppendWithIds:
             tgt.append(spark, self.table, rows)
 
 
+def open_ledger(spark: SparkSession, table: str, ledger: str) -> AppendWithIds:
+    """The batch function of a streaming load, with its ledger created if absent."""
+    ensure_table(spark, ledger, AppendWithIds.LEDGER)
+    return AppendWithIds(table, ledger)
+
+
 def stream_clean_append(
     spark: SparkSession,
     data_dir: str,
@@ -109,7 +115,7 @@ def stream_clean_append(
     base = tgt.max_id(spark, name)
     checkpoint = checkpoint or f"{run_dir(spark, 'stream_clean_append')}/checkpoint"
     stream = survey_stream(spark, data_dir, "survey_rows.parquet", files_per_batch)
-    writer = stream.writeStream.foreachBatch(AppendWithIds(name, f"{checkpoint}/_ledger"))
+    writer = stream.writeStream.foreachBatch(open_ledger(spark, name, f"{checkpoint}/_ledger"))
     _run(writer, checkpoint)
     return tgt.target_rows(spark, name).where(F.col("id") > base)
 

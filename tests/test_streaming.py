@@ -39,7 +39,7 @@ def test_clean_append_resumes_without_loss_or_repeat(spark, sf01):
 
     def run():
         stream = jobs.survey_stream(spark, f"{source}/in", files_per_batch=1)
-        writer = stream.writeStream.foreachBatch(jobs.AppendWithIds(name, f"{checkpoint}/_ledger"))
+        writer = stream.writeStream.foreachBatch(jobs.open_ledger(spark, name, f"{checkpoint}/_ledger"))
         jobs._run(writer, checkpoint)
 
     # Land and stream two parts, stop, then land the rest and restart.
