@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aferir.functions import parse_decimal_comma
 from aferir.operators import clean as clean_ops
 from aferir.operators import prices
-from aferir.plans.cleaning import CLEAN_ROWS_SQL
+from aferir.plans.cleaning import CLEAN_ROWS_SQL, clean_survey
 from aferir.session import read_table
 
 _HALF = "CAST(year(data_coleta) AS INT) AS ano, CASE WHEN month(data_coleta) <= 6 THEN 1 ELSE 2 END AS semestre"
@@ -14,10 +16,6 @@ _HALF_ROWS_SQL = f"SELECT *, {_HALF} FROM ({CLEAN_ROWS_SQL}) c"
 _STATION = "CASE WHEN cnpj <> '' THEN cnpj END"
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_ops.clean_prices(read_table(spark, data_dir, "survey_rows"), strict=False)
-
-
 # Price summary per state, fuel and half-year of the survey date.
 PRICE_SUMMARY_BY_STATE_PRODUCT_PERIOD_SQL = f"""
 SELECT uf, produto, ano, semestre, count(*) AS rows, count(DISTINCT {_STATION}) AS stations,
@@ -29,7 +27,7 @@ FROM ({_HALF_ROWS_SQL}) h GROUP BY uf, produto, ano, semestre
 
 def price_summary_by_state_product_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stations, mean, min, max and spread of prices per state, fuel and half-year."""
-    return prices.summary_by_state_period(_clean(spark, data_dir))
+    return prices.summary_by_state_period(clean_survey(spark, data_dir))
 
 
 # Price summary per city, fuel and calendar month.
@@ -44,17 +42,17 @@ FROM ({CLEAN_ROWS_SQL}) c GROUP BY uf, cidade, produto, CAST(date_trunc('month',
 
 def price_summary_by_city_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stations, mean, min, max and max-min gap per city, fuel and month."""
-    return prices.summary_by_city_month(_clean(spark, data_dir))
+    return prices.summary_by_city_month(clean_survey(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th price percentiles per fuel and half-year."""
-    return prices.approx_quantiles(_clean(spark, data_dir))
+    return prices.approx_quantiles(clean_survey(spark, data_dir))
 
 
 def approx_distinct_stations_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct stations per state and half-year."""
-    return prices.approx_stations(_clean(spark, data_dir))
+    return prices.approx_stations(clean_survey(spark, data_dir))
 
 
 # Mean ethanol over mean gasoline price per state and month.
@@ -73,7 +71,7 @@ WHERE ethanol_rows > 0 AND gasoline_rows > 0
 
 def ethanol_gasoline_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratio of mean ethanol to mean gasoline price per state and month."""
-    return prices.ethanol_gasoline_ratio(_clean(spark, data_dir))
+    return prices.ethanol_gasoline_ratio(clean_survey(spark, data_dir))
 
 
 # Each brand's mean price against the overall mean per fuel and half-year.
@@ -90,7 +88,7 @@ FROM b JOIN a USING (produto, ano, semestre)
 
 def brand_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's mean price against all stations' mean, per fuel and half-year."""
-    return prices.brand_comparison(_clean(spark, data_dir))
+    return prices.brand_comparison(clean_survey(spark, data_dir))
 
 
 # Mean price per state, fuel and half-year with its change from the previous half.
@@ -106,7 +104,7 @@ FROM s LEFT JOIN s p ON p.uf = s.uf AND p.produto = s.produto AND p.idx = s.idx
 
 def semester_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per state, fuel and half-year and its change from the previous half."""
-    return prices.half_year_change(_clean(spark, data_dir))
+    return prices.half_year_change(clean_survey(spark, data_dir))
 
 
 # Monthly price index per fuel, 100 at the fuel's first month.
@@ -123,7 +121,7 @@ FROM m
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean price per fuel as an index of its first month (= 100)."""
-    return prices.monthly_index(_clean(spark, data_dir))
+    return prices.monthly_index(clean_survey(spark, data_dir))
 
 
 # The five cheapest stations per city and fuel in the latest month, ties included.
@@ -145,7 +143,7 @@ def cheapest_stations_top_k(
     spark: SparkSession, data_dir: str, k: int = 5, month=None
 ) -> DataFrame:
     """The ``k`` cheapest stations per city and fuel in one month (default: latest)."""
-    return prices.cheapest_stations(_clean(spark, data_dir), k=k, month=month)
+    return prices.cheapest_stations(clean_survey(spark, data_dir), k=k, month=month)
 
 
 # Every station ranked by mean price within its city, fuel and half-year.
@@ -164,7 +162,7 @@ FROM r
 
 def station_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's price rank and relative position in its city, fuel and half-year."""
-    return prices.station_rank(_clean(spark, data_dir))
+    return prices.station_rank(clean_survey(spark, data_dir))
 
 
 # Prices outside the 3 x IQR fence of their fuel and half-year.
@@ -182,7 +180,7 @@ WHERE p < q1 - 3 * (q3 - q1) OR p > q3 + 3 * (q3 - q1)
 
 def price_outliers(spark: SparkSession, data_dir: str, f: float = 3.0) -> DataFrame:
     """Prices outside the interquartile fence (factor ``f``) of their fuel and half-year."""
-    return prices.outliers(_clean(spark, data_dir), f=f)
+    return prices.outliers(clean_survey(spark, data_dir), f=f)
 
 
 # Distinct stations per state, brand and half-year and the brand's share.
@@ -198,7 +196,7 @@ FROM b JOIN s USING (uf, ano, semestre)
 
 def stations_per_brand_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stations per state, brand and half-year, with the brand's share."""
-    return prices.brand_station_share(_clean(spark, data_dir))
+    return prices.brand_station_share(clean_survey(spark, data_dir))
 
 
 # Mean price per fuel and half-year at state, region and country level.
@@ -214,7 +212,7 @@ GROUP BY GROUPING SETS ((produto, ano, semestre, regiao, uf), (produto, ano, sem
 
 def regional_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per fuel and half-year by state, region and whole country."""
-    return prices.regional_rollup(_clean(spark, data_dir))
+    return prices.regional_rollup(clean_survey(spark, data_dir))
 
 
 # Sale against purchase price per state, fuel and half-year, where both are known.
@@ -235,10 +233,6 @@ FROM h WHERE valor_compra IS NOT NULL GROUP BY uf, produto, ano, semestre
 def purchase_margin_by_state_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sale and purchase prices and the retail margin per state, fuel and
     half-year, over clean rows whose purchase price is known and parses."""
-    from pyspark.sql import functions as F
-
-    from aferir.functions import parse_decimal_comma
-
     clean = clean_ops.clean_prices(
         read_table(spark, data_dir, "survey_rows"), strict=False, carry=["valor_de_compra"]
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aferir.operators import stations
-from aferir.plans.analytics import _clean
-from aferir.plans.cleaning import CLEAN_ROWS_SQL
+from aferir.plans.cleaning import CLEAN_ROWS_SQL, clean_survey
 from aferir.session import run_dir
 from aferir.sinks.tables import merge_by_key
 
@@ -35,7 +34,7 @@ def station_latest_attributes(spark: SparkSession, data_dir: str, table: str | N
 
     ``table`` is the table's folder; by default a fresh folder of this run.
     """
-    dimension = stations.latest_attributes(_clean(spark, data_dir))
+    dimension = stations.latest_attributes(clean_survey(spark, data_dir))
     target = table or f"{run_dir(spark, 'station_latest_attributes')}/stations"
     return merge_by_key(spark, dimension, target, ["cnpj"])
 
@@ -52,7 +51,7 @@ SELECT *, rank() OVER (PARTITION BY cnpj ORDER BY first_seen) AS brand_order FRO
 
 def station_brand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date range of each brand for stations seen under more than one brand."""
-    return stations.brand_history(_clean(spark, data_dir))
+    return stations.brand_history(clean_survey(spark, data_dir))
 
 
 # Survey coverage per station.
@@ -70,7 +69,7 @@ FROM s GROUP BY cnpj
 
 def station_survey_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and over how long each station was surveyed."""
-    return stations.survey_frequency(_clean(spark, data_dir))
+    return stations.survey_frequency(clean_survey(spark, data_dir))
 
 
 # Price changes between successive survey dates per station and fuel.
@@ -90,4 +89,4 @@ FROM l GROUP BY cnpj, produto
 
 def station_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes, rises and falls between successive survey dates per station and fuel."""
-    return stations.price_changes(_clean(spark, data_dir))
+    return stations.price_changes(clean_survey(spark, data_dir))

@@ -7,7 +7,6 @@ the standard library and pyarrow, not an installed copy of this package.
 
 from __future__ import annotations
 
-import codecs
 import csv
 import io
 import sys

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from aferir.functions import half_of
 from aferir.plans import analytics
-from aferir.plans.analytics import _clean
+from aferir.plans.cleaning import clean_survey
 
 
 def _groups(spark, data_dir, key_cols, value):
-    clean = _clean(spark, data_dir).withColumns(
+    clean = clean_survey(spark, data_dir).withColumns(
         {"ano": F.year("data_coleta"), "semestre": half_of("data_coleta")}
     )
     groups = defaultdict(list)
