@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aferir.columns import SOURCE_COLUMNS, plain_name
-from aferir.operators.joins import broadcast_if_small
+from aferir.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from aferir.sources import readers
 
 # Executors unpickle the reader functions by value, so they need no installed copy
@@ -68,28 +68,39 @@ def file_statuses(staged: DataFrame) -> DataFrame:
     )
 
 
-def loaded_records(staged: DataFrame) -> DataFrame:
+def loaded_records(staged: DataFrame, loaded: int | None = None) -> DataFrame:
     """Records of the files that loaded whole; records of failed files are dropped.
 
-    The semi join's right side has one row per loaded file and is broadcast after
-    a size check, so records are not shuffled by file.
+    The semi join's right side has one row per loaded file. It is broadcast when
+    that count (``loaded`` if already known, else counted) is small enough, so
+    records are not shuffled by file.
     """
-    ok = broadcast_if_small(file_statuses(staged).where(F.col("loaded")).select("uri"))
+    ok = file_statuses(staged).where(F.col("loaded")).select("uri")
+    if loaded is None:
+        ok = broadcast_if_small(ok)
+    elif loaded <= BROADCAST_MAX_ROWS:
+        ok = F.broadcast(ok)
     return staged.where(F.col("kind") == "record").join(ok, "uri", "left_semi")
 
 
+def summary(staged: DataFrame) -> tuple[int, int, list[str]]:
+    """Files, files loaded, and the header names of the loaded files (the
+    publisher's columns in their usual order, then any other name sorted), from
+    one aggregation over the per-file rows. Only counts and names reach the driver."""
+    loaded = F.col("loaded")
+    row = file_statuses(staged).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(loaded).alias("loaded"),
+        F.array_distinct(F.flatten(F.collect_list(F.when(loaded, F.col("header"))))).alias("names"),
+    ).first()
+    seen = set(row["names"] or [])
+    names = list(SOURCE_COLUMNS) + sorted(seen - set(SOURCE_COLUMNS))
+    return row["files"], row["loaded"], names
+
+
 def header_names(staged: DataFrame) -> list[str]:
-    """Header names of the loaded files: the publisher's columns in their usual
-    order, then any other name in sorted order. Only names reach the driver."""
-    seen = {
-        r[0]
-        for r in file_statuses(staged)
-        .where(F.col("loaded"))
-        .select(F.explode("header"))
-        .distinct()
-        .collect()
-    }
-    return list(SOURCE_COLUMNS) + sorted(seen - set(SOURCE_COLUMNS))
+    """Header names of the loaded files (see ``summary``)."""
+    return summary(staged)[2]
 
 
 def stack_records(records: DataFrame, names: list[str]) -> DataFrame:

@@ -69,7 +69,7 @@ class AppendWithIds:
         if entry is None:
             last = tgt.max_id(spark, self.table)
             rows = tgt.prepare_load(clean, last)
-            n = rows.count()
+            n = rows.top_id - last
             spark.createDataFrame([(batch_id, last + 1, n)], self.LEDGER).write.mode(
                 "append"
             ).parquet(self.ledger)
