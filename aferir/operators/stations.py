@@ -117,3 +117,29 @@ def price_changes(clean: DataFrame, tolerance: float = 1e-7) -> DataFrame:
         F.min("data_coleta").alias("first_date"),
         F.max("data_coleta").alias("last_date"),
     )
+
+
+def brand_switches(clean: DataFrame) -> DataFrame:
+    """Dated brand changes per station: one row per survey date on which the
+    station's brand differs from its brand on its previous survey date.
+
+    A day's brand is the greatest non-null brand (by code point) reported for the
+    station that day. Rows are first reduced to one per (station, date), so the
+    ordered window holds at most one row per survey day of a station.
+    """
+    days = (
+        clean.where(is_station("cnpj") & F.col("bandeira").isNotNull())
+        .groupBy("cnpj", "data_coleta")
+        .agg(F.max("bandeira").alias("to_brand"))
+    )
+    series = Window.partitionBy("cnpj").orderBy("data_coleta")
+    stepped = days.select(
+        "cnpj",
+        F.col("data_coleta").alias("switch_date"),
+        F.lag("data_coleta").over(series).alias("previous_date"),
+        F.lag("to_brand").over(series).alias("from_brand"),
+        "to_brand",
+    )
+    return stepped.where(
+        F.col("from_brand").isNotNull() & (F.col("from_brand") != F.col("to_brand"))
+    )

@@ -90,3 +90,21 @@ FROM l GROUP BY cnpj, produto
 def station_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes, rises and falls between successive survey dates per station and fuel."""
     return stations.price_changes(clean_survey(spark, data_dir))
+
+
+# Dated brand changes per station, by the greatest brand reported each day.
+BRAND_SWITCH_EVENTS_SQL = f"""
+WITH d AS (SELECT cnpj, data_coleta, max(bandeira) AS to_brand
+           FROM ({_STATIONS_SQL}) s WHERE bandeira IS NOT NULL GROUP BY cnpj, data_coleta),
+l AS (SELECT cnpj, data_coleta AS switch_date,
+             lag(data_coleta) OVER (PARTITION BY cnpj ORDER BY data_coleta) AS previous_date,
+             lag(to_brand) OVER (PARTITION BY cnpj ORDER BY data_coleta) AS from_brand, to_brand
+      FROM d)
+SELECT * FROM l WHERE from_brand IS NOT NULL AND from_brand <> to_brand
+"""
+
+
+def brand_switch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date on which a station's observed brand changes, with the previous
+    survey date and the brands before and after."""
+    return stations.brand_switches(clean_survey(spark, data_dir))

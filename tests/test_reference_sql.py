@@ -44,6 +44,7 @@ JOBS = [
     (stations.station_brand_history, stations.STATION_BRAND_HISTORY_SQL),
     (stations.station_survey_frequency, stations.STATION_SURVEY_FREQUENCY_SQL),
     (stations.station_price_changes, stations.STATION_PRICE_CHANGES_SQL),
+    (stations.brand_switch_events, stations.BRAND_SWITCH_EVENTS_SQL),
 ]
 
 
