@@ -51,20 +51,25 @@ def brute_force(data_dir):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf01", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def expected(sf01):
-    return brute_force(sf01)
+def expected(folder):
+    return brute_force(folder)
 
 
-def test_scan_zipped_csv(spark, sf01, expected):
-    rows = jobs.scan_zipped_csv(spark, sf01).collect()
+def test_scan_zipped_csv(spark, folder, expected):
+    rows = jobs.scan_zipped_csv(spark, folder).collect()
     assert {r["uri"]: (r["members"], r["status"], r["text"]) for r in rows} == {
         uri: (e[2], e[3], e[4]) for uri, e in expected.items()
     }
 
 
-def test_load_report(spark, sf01, expected):
-    rows = jobs.load_report(spark, sf01).collect()
+def test_load_report(spark, folder, expected):
+    rows = jobs.load_report(spark, folder).collect()
     got = {r["uri"]: (r["ok"], r["n_rows"], r["error"] is None) for r in rows}
     want = {
         uri: (e[5] is not None, None if e[5] is None else len(e[5]), e[5] is not None)
@@ -73,8 +78,8 @@ def test_load_report(spark, sf01, expected):
     assert got == want
 
 
-def test_period_coverage(spark, sf01, expected):
-    rows = {(r["ano_ref"], r["semestre_ref"]): r for r in jobs.period_coverage(spark, sf01).collect()}
+def test_period_coverage(spark, folder, expected):
+    rows = {(r["ano_ref"], r["semestre_ref"]): r for r in jobs.period_coverage(spark, folder).collect()}
     assert len(rows) == 14
     for (year, half), r in rows.items():
         files = [e for e in expected.values() if (e[0], e[1]) == (year, half)]
@@ -85,8 +90,8 @@ def test_period_coverage(spark, sf01, expected):
         assert r["covered"] == bool(loaded)
 
 
-def test_ingest_matches_pandas(spark, sf01, expected):
-    got = jobs.ingest_periods(spark, sf01)
+def test_ingest_matches_pandas(spark, folder, expected):
+    got = jobs.ingest_periods(spark, folder)
     frames = []
     for uri, e in expected.items():
         if e[5] is not None:
@@ -104,8 +109,8 @@ def test_ingest_matches_pandas(spark, sf01, expected):
     assert "codigo_produto" in got.columns
 
 
-def test_header_drift(spark, sf01, expected):
-    rows = {r["uri"]: r for r in jobs.header_drift_report(spark, sf01).collect()}
+def test_header_drift(spark, folder, expected):
+    rows = {r["uri"]: r for r in jobs.header_drift_report(spark, folder).collect()}
     readable = {u: e for u, e in expected.items() if e[3] == "ok"}
     assert set(rows) == set(readable)
     for uri, e in readable.items():
@@ -137,17 +142,18 @@ def test_fail_fast_and_empty_range(spark, sf01):
         jobs.ingest_periods(spark, sf01, 2021, 2020)
 
 
-def test_scan_delimited_rows(spark, sf01, expected):
-    got = jobs.scan_delimited(spark, sf01)
+def test_scan_delimited_rows(spark, folder, expected):
+    got = jobs.scan_delimited(spark, folder)
     per_file = dict(got.groupBy("uri").agg(F.max("row_number")).collect())
     want = {u: len(e[5]) for u, e in expected.items() if e[5] is not None and len(e[5])}
     assert per_file == want
 
 
-def test_union_by_name(spark, sf01, expected):
-    got = column_jobs.union_by_name(spark, sf01)
+def test_union_by_name(spark, folder, expected):
+    got = column_jobs.union_by_name(spark, folder)
     loaded = sum(len(e[5]) for e in expected.values() if e[5] is not None)
-    assert got.count() == 36000 + loaded
+    stored = pq.read_metadata(f"{folder}/survey_rows.parquet").num_rows
+    assert got.count() == stored + loaded
     assert got.where(F.col("codigo_produto").isNotNull()).count() > 0
 
 
@@ -218,3 +224,34 @@ def test_edge_ingest_aligns_by_name(spark, edge_archives, tmp_path):
     assert all(r["error"] for r in report.values() if not r["ok"])
     with pytest.raises(ingest.IngestError):
         ingest.ingest_periods(edge_archives, 2024, 2024, str(tmp_path / "strict"), on_error="raise")
+
+
+def test_union_by_name_ignores_column_order(spark):
+    from aferir.operators.columns import union_by_name
+
+    # Made-up rows in two column orders, one side lacking a column.
+    a = spark.createDataFrame([("SP", "1"), ("RJ", None)], "uf string, preco string")
+    b = spark.createDataFrame([("2", "MG", "x")], "preco string, uf string, extra string")
+    rows = union_by_name([a, b]).collect()
+    assert [tuple(r) for r in rows] == [("SP", "1", None), ("RJ", None, None), ("MG", "2", "x")]
+
+
+def test_fetch_archives_from_file_addresses(spark, tmp_path):
+    from aferir.sources.archives import fetch_archives
+
+    # Made-up archive bytes published as local files; one address has no file.
+    (tmp_path / "ca-2024-01.zip").write_bytes(EDGE_FILES["good"])
+    manifest = spark.createDataFrame(
+        [
+            (f"file://{tmp_path}/ca-2024-01.zip", 2024, 1),
+            (f"file://{tmp_path}/ca-2024-02.zip", 2024, 2),
+            (None, 2025, 1),
+        ],
+        "uri string, ano_ref int, semestre_ref int",
+    )
+    got = {r["semestre_ref"]: r for r in fetch_archives(manifest).collect()}
+    assert set(got) == {1, 2}
+    assert got[1]["content"] == EDGE_FILES["good"] and got[1]["error"] is None
+    assert got[2]["content"] is None and "No such file" in got[2]["error"]
+    loaded = ingest.ingest_periods(fetch_archives(manifest), 2024, 2024, str(tmp_path / "rows"))
+    assert loaded.rows.count() == 3

@@ -57,3 +57,24 @@ def test_clean_append_resumes_without_loss_or_repeat(spark, sf01):
     expected = duck(sf01).sql(loading.LOAD_ROWS_SQL).fetchall()
     assert_same_rows([tuple(r)[1:] for r in rows], expected)
     assert Counter(r["id"] for r in rows).most_common(1)[0][1] == 1
+
+
+def test_replayed_batch_is_appended_once(spark, sf01):
+    """A batch replayed after a failure is neither lost nor appended twice."""
+    name = loading.working_target(spark, sf01)
+    base = tgt.max_id(spark, name)
+    batch = read_table(spark, sf01, "survey_rows").limit(500)
+    ledger = f"{run_dir(spark, 'test_replay')}/_ledger"
+    append = jobs.open_ledger(spark, name, ledger)
+    append(batch, 0)
+    once = tgt.target_rows(spark, name).where(f"id > {base}").count()
+    append(batch, 0)  # failure after the append, before the checkpoint commit
+    assert tgt.target_rows(spark, name).where(f"id > {base}").count() == once
+    # failure after the ledger entry, before the append: the replay appends
+    first = tgt.max_id(spark, name) + 1
+    spark.createDataFrame([(1, first, once)], jobs.AppendWithIds.LEDGER).write.mode(
+        "append"
+    ).parquet(ledger)
+    append(batch, 1)
+    ids = sorted(r["id"] for r in tgt.target_rows(spark, name).where(f"id > {base}").collect())
+    assert ids == list(range(base + 1, base + 1 + 2 * once))
