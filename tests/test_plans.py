@@ -67,3 +67,24 @@ def test_latest_attributes_single_aggregation(spark, sf01):
 
     text = plan(latest_attributes(cleaning.clean_survey(spark, sf01)), "simple")
     assert text.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stations.station_latest_attributes,
+        stations.station_survey_frequency,
+        stations.station_brand_history,
+        stations.station_price_changes,
+        quality.conflicting_observations,
+    ],
+)
+def test_station_keyed_aggregations_combine_before_shuffling(spark, sf01, job):
+    """One tax id may hold a third of all rows: every shuffle keyed by station must
+    sit above a partial (map-side) aggregation, so the hot key arrives as one row
+    per map task."""
+    lines = plan(job(spark, sf01), "simple").splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(cnpj" in line:
+            below = "\n".join(lines[i + 1 : i + 6])
+            assert "partial_" in below or "HashAggregate(keys=[cnpj" in below, line
