@@ -77,6 +77,25 @@ def summary_by_city_month(clean: DataFrame) -> DataFrame:
     )
 
 
+def dispersion_by_city_month(clean: DataFrame) -> DataFrame:
+    """Per (uf, cidade, produto, month): rows, mean price, sample standard
+    deviation and coefficient of variation (deviation over mean; null for a single
+    row or a zero mean), to find markets with unusual price spread."""
+    return (
+        clean.withColumn("month", month_start("data_coleta"))
+        .groupBy("uf", "cidade", "produto", "month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("valor_venda").alias("avg_price"),
+            F.stddev_samp("valor_venda").alias("stddev_price"),
+        )
+        .withColumn(
+            "cv",
+            F.when(F.col("avg_price") != 0, F.col("stddev_price") / F.col("avg_price")),
+        )
+    )
+
+
 def approx_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th price percentiles per (produto, ano, semestre).
 

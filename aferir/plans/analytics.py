@@ -45,6 +45,21 @@ def price_summary_by_city_product_month(spark: SparkSession, data_dir: str) -> D
     return prices.summary_by_city_month(clean_survey(spark, data_dir))
 
 
+# Price dispersion per city, fuel and month.
+PRICE_DISPERSION_BY_CITY_MONTH_SQL = f"""
+SELECT uf, cidade, produto, CAST(date_trunc('month', data_coleta) AS DATE) AS month,
+       count(*) AS rows, avg(valor_venda) AS avg_price, stddev_samp(valor_venda) AS stddev_price,
+       CASE WHEN avg(valor_venda) <> 0 THEN stddev_samp(valor_venda) / avg(valor_venda) END AS cv
+FROM ({CLEAN_ROWS_SQL}) c GROUP BY uf, cidade, produto, CAST(date_trunc('month', data_coleta) AS DATE)
+"""
+
+
+def price_dispersion_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, standard deviation and coefficient of variation of prices per city,
+    fuel and month."""
+    return prices.dispersion_by_city_month(clean_survey(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th price percentiles per fuel and half-year."""
     return prices.approx_quantiles(clean_survey(spark, data_dir))

@@ -40,6 +40,7 @@ JOBS = [
     (analytics.stations_per_brand_state, analytics.STATIONS_PER_BRAND_STATE_SQL),
     (analytics.regional_price_rollup, analytics.REGIONAL_PRICE_ROLLUP_SQL),
     (analytics.purchase_margin_by_state_period, analytics.PURCHASE_MARGIN_BY_STATE_PERIOD_SQL),
+    (analytics.price_dispersion_by_city_month, analytics.PRICE_DISPERSION_BY_CITY_MONTH_SQL),
     (stations.station_latest_attributes, stations.STATION_LATEST_ATTRIBUTES_SQL),
     (stations.station_brand_history, stations.STATION_BRAND_HISTORY_SQL),
     (stations.station_survey_frequency, stations.STATION_SURVEY_FREQUENCY_SQL),
