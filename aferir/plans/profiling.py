@@ -119,18 +119,20 @@ def digits_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("raw", digits("raw").alias("cnpj"), "rows")
 
 
-_DATE_SQL = (
+# The raw survey date parsed day-first, null when malformed.
+PARSED_DATE_SQL = (
     "CASE WHEN regexp_matches(data_da_coleta, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') "
     "THEN CAST(try_strptime(data_da_coleta, '%d/%m/%Y') AS DATE) END"
 )
-_PRICE_SQL = (
+# The raw sale price parsed with a decimal comma, null when malformed.
+PARSED_PRICE_SQL = (
     "CASE WHEN regexp_matches(valor_de_venda, '^ *[+-]?([0-9]+(,[0-9]*)?|,[0-9]+) *$') "
     "THEN CAST(replace(trim(valor_de_venda), ',', '.') AS DOUBLE) END"
 )
 
 # Each distinct non-null raw date with its parsed value and validity.
 PARSE_DAY_FIRST_DATE_SQL = f"""
-SELECT data_da_coleta AS raw, {_DATE_SQL} AS data_coleta, ({_DATE_SQL}) IS NOT NULL AS valid,
+SELECT data_da_coleta AS raw, {PARSED_DATE_SQL} AS data_coleta, ({PARSED_DATE_SQL}) IS NOT NULL AS valid,
        count(*) AS rows
 FROM survey_rows WHERE data_da_coleta IS NOT NULL GROUP BY data_da_coleta
 """
@@ -147,7 +149,7 @@ def parse_day_first_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Each distinct non-null raw price with its parsed value and validity.
 PARSE_DECIMAL_COMMA_SQL = f"""
-SELECT valor_de_venda AS raw, {_PRICE_SQL} AS valor, ({_PRICE_SQL}) IS NOT NULL AS valid,
+SELECT valor_de_venda AS raw, {PARSED_PRICE_SQL} AS valor, ({PARSED_PRICE_SQL}) IS NOT NULL AS valid,
        count(*) AS rows
 FROM survey_rows WHERE valor_de_venda IS NOT NULL GROUP BY valor_de_venda
 """

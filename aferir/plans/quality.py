@@ -8,7 +8,7 @@ from aferir.columns import STACKED_COLUMNS
 from aferir.operators import clean as clean_ops
 from aferir.operators import quality
 from aferir.plans.cleaning import CLEAN_ROWS_SQL
-from aferir.plans.profiling import _DATE_SQL, _PRICE_SQL
+from aferir.plans.profiling import PARSED_DATE_SQL, PARSED_PRICE_SQL
 from aferir.session import read_table, run_dir
 
 _ROW = ", ".join(STACKED_COLUMNS)
@@ -22,8 +22,8 @@ SELECT *,
        WHEN data_da_coleta IS NULL THEN 'missing_data_coleta'
        WHEN valor_de_venda IS NULL THEN 'missing_valor_venda' END AS reason
 FROM (SELECT *,
-        data_da_coleta IS NOT NULL AND ({_DATE_SQL}) IS NULL AS bad_date,
-        valor_de_venda IS NOT NULL AND ({_PRICE_SQL}) IS NULL AS bad_price
+        data_da_coleta IS NOT NULL AND ({PARSED_DATE_SQL}) IS NULL AS bad_date,
+        valor_de_venda IS NOT NULL AND ({PARSED_PRICE_SQL}) IS NULL AS bad_price
       FROM survey_rows) f
 """
 
