@@ -122,8 +122,11 @@ def test_typed_table_limits(spark):
 def test_target_rejects_before_appending(spark, sf01):
     name = loading.working_target(spark, sf01)
     n = tgt.target_rows(spark, name).count()
-    with pytest.raises(tgt.TargetRuleError):
-        tgt.prepare_load(_clean_rows(spark, [("1", "SE", "SPX", 5.0)]), 0)
+    for stable in (False, True):
+        with pytest.raises(tgt.TargetRuleError):
+            tgt.prepare_load(_clean_rows(spark, [("1", "SE", "SPX", 5.0)]), 0, stable=stable)
+        with pytest.raises(tgt.TargetRuleError):
+            tgt.prepare_load(_clean_rows(spark, [("1", "SE", "SP", 2e7)]), 0, stable=stable)
     assert tgt.target_rows(spark, name).count() == n
 
 
