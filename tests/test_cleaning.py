@@ -127,3 +127,14 @@ def test_clean_rows_counts_observed(spark, odd):
     kept = clean.clean_prices(raw, strict=False, observation=obs).count()
     assert obs.get["input_rows"] == raw.count() and obs.get["kept_rows"] == kept
     assert raw.where(F.col("valor_de_venda").isNull()).count() > 0
+
+
+def test_command_line_runs_a_job(spark, odd, tmp_path):
+    from aferir.__main__ import main, resolve
+    from aferir.plans import profiling
+
+    assert resolve("profiling.null_profile") is profiling.null_profile
+    main(["profiling.null_profile", odd, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 14
+    with pytest.raises(clean.ParseError):
+        main(["cleaning.clean_prices", odd, str(tmp_path / "strict"), "--strict"])
