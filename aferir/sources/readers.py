@@ -89,7 +89,7 @@ def open_member(content):
         return None, "missing", None, None
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        names = [i.filename for i in zf.infolist() if not i.is_dir()]
+        names = [i.filename for i in zf.infolist()]
     except (zipfile.BadZipFile, ValueError, OSError, EOFError):
         return None, "not_zip", None, None
     if len(names) != 1:

@@ -29,7 +29,7 @@ def brute_force(data_dir):
         else:
             try:
                 zf = zipfile.ZipFile(io.BytesIO(content))
-                names = [i.filename for i in zf.infolist() if not i.is_dir()]
+                names = [i.filename for i in zf.infolist()]
                 members = len(names)
                 status = "member_count" if members != 1 else None
             except zipfile.BadZipFile:
