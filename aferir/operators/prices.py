@@ -381,6 +381,52 @@ def purchase_margin(clean_with_purchase: DataFrame) -> DataFrame:
     )
 
 
+def price_position(clean: DataFrame) -> DataFrame:
+    """Per station, city, fuel and month: the station's mean price against the
+    exact median price of all rows of its (uf, cidade, produto, month), as a ratio
+    and a difference. Medians come from the distributed histogram, so a busy
+    city is never sorted in one task; the median table is broadcast after a size
+    check, otherwise joined by shuffle."""
+    group = ["uf", "cidade", "produto", "month"]
+    rows = clean.where(F.col("cidade").isNotNull()).withColumns(
+        {"month": month_start("data_coleta"), "__price": exact_price()}
+    )
+    medians = broadcast_if_small(exact_quantiles(rows, group, "__price", {"__median": 0.5}))
+    means = (
+        rows.where(is_station("cnpj"))
+        .groupBy(*group, "cnpj")
+        .agg(F.count(F.lit(1)).alias("rows"), F.avg("__price").alias("__mean"))
+    )
+    return means.join(medians, group).select(
+        *group,
+        "cnpj",
+        "rows",
+        F.col("__mean").cast("double").alias("avg_price"),
+        F.col("__median").cast("double").alias("city_median"),
+        (F.col("__mean").cast("double") - F.col("__median").cast("double")).alias("diff"),
+        (F.col("__mean").cast("double") / F.col("__median").cast("double")).alias("ratio"),
+    )
+
+
+def survey_gaps(clean: DataFrame) -> DataFrame:
+    """Months in which a state has no clean rows for a fuel, between the first and
+    last month that state and fuel were surveyed. Each (uf, produto) expands to its
+    own month range (bounded by the calendar), which is anti-joined with the
+    months present."""
+    months = clean.select("uf", "produto", month_start("data_coleta").alias("month")).distinct()
+    spans = months.groupBy("uf", "produto").agg(
+        F.min("month").alias("__first"), F.max("month").alias("__last")
+    )
+    expected = spans.select(
+        "uf",
+        "produto",
+        F.explode(F.sequence("__first", "__last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        F.col("__first").alias("first_month"),
+        F.col("__last").alias("last_month"),
+    )
+    return expected.join(months, ["uf", "produto", "month"], "left_anti")
+
+
 def regional_rollup(clean: DataFrame) -> DataFrame:
     """Rows and mean price per fuel and half-year at three levels: (regiao, uf)
     'state', regiao 'region' and 'country'. One grouping-sets aggregation."""

@@ -253,3 +253,41 @@ def purchase_margin_by_state_period(spark: SparkSession, data_dir: str) -> DataF
     )
     with_purchase = clean.withColumn("valor_compra", parse_decimal_comma(F.col("valor_de_compra")))
     return prices.purchase_margin(with_purchase)
+
+
+# Each station's mean price per city, fuel and month against the city's median.
+STATION_PRICE_POSITION_SQL = f"""
+WITH r AS (SELECT *, CAST(date_trunc('month', data_coleta) AS DATE) AS month,
+                  CAST(valor_venda AS DECIMAL(18,9)) AS p
+           FROM ({CLEAN_ROWS_SQL}) c WHERE cidade IS NOT NULL),
+m AS (SELECT uf, cidade, produto, month, quantile_cont(p, 0.5) AS med FROM r GROUP BY ALL),
+s AS (SELECT uf, cidade, produto, month, cnpj, count(*) AS rows, avg(valor_venda) AS avg_price
+      FROM r WHERE cnpj IS NOT NULL AND cnpj <> '' GROUP BY ALL)
+SELECT s.uf, s.cidade, s.produto, s.month, cnpj, rows, avg_price, CAST(med AS DOUBLE) AS city_median,
+       avg_price - CAST(med AS DOUBLE) AS diff, avg_price / CAST(med AS DOUBLE) AS ratio
+FROM s JOIN m USING (uf, cidade, produto, month)
+"""
+
+
+def station_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean price per city, fuel and month against the city's
+    median price, to spot stations persistently above or below their market."""
+    return prices.price_position(clean_survey(spark, data_dir))
+
+
+# Months without clean rows between a state's first and last month for a fuel.
+SURVEY_GAPS_BY_STATE_SQL = f"""
+WITH m AS (SELECT DISTINCT uf, produto, CAST(date_trunc('month', data_coleta) AS DATE) AS month
+           FROM ({CLEAN_ROWS_SQL}) c),
+s AS (SELECT uf, produto, min(month) AS first_month, max(month) AS last_month FROM m GROUP BY ALL),
+e AS (SELECT uf, produto, CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE)
+             AS month, first_month, last_month FROM s)
+SELECT * FROM e WHERE NOT EXISTS
+  (SELECT 1 FROM m WHERE m.uf = e.uf AND m.produto = e.produto AND m.month = e.month)
+"""
+
+
+def survey_gaps_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a state has no survey rows for a fuel it is otherwise
+    surveyed for, to judge coverage over time."""
+    return prices.survey_gaps(clean_survey(spark, data_dir))
