@@ -146,9 +146,15 @@ def _longer_profile(counts: DataFrame, columns) -> DataFrame:
 
 
 def stream_null_profile(
-    spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    pattern: str | None = "survey_rows.parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep running missing-value counts per clean column while rows stream in.
+    """Keep running missing-value counts per clean column while rows stream in from
+    the files of ``data_dir`` matching ``pattern``.
 
     The state is one row of counters; after each batch the fourteen-row profile
     replaces the result table at ``out``, which is returned.
@@ -156,7 +162,7 @@ def stream_null_profile(
     base = run_dir(spark, "stream_null_profile")
     out = out or f"{base}/profile"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    parsed = parse_survey_rows(survey_stream(spark, data_dir, "survey_rows.parquet"))
+    parsed = parse_survey_rows(survey_stream(spark, data_dir, pattern, files_per_batch))
     counts = running_null_profile(parsed)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -175,10 +181,16 @@ FROM ({CLEAN_ROWS_SQL}) c GROUP BY ALL
 
 
 def stream_period_counts(
-    spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    pattern: str | None = "survey_rows.parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep running row counts and mean prices per survey month and fuel while
-    clean rows stream in. No watermark: a late row still updates its own month.
+    clean rows stream in from the files of ``data_dir`` matching ``pattern``. No
+    watermark: a late row still updates its own month.
 
     The state holds one (count, sum) per (month, fuel), bounded by the calendar
     and the fuel list, not by the rows; each batch republishes that small table.
@@ -186,7 +198,9 @@ def stream_period_counts(
     base = run_dir(spark, "stream_period_counts")
     out = out or f"{base}/counts"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    clean = clean_prices(survey_stream(spark, data_dir, "survey_rows.parquet"), strict=False)
+    clean = clean_prices(
+        survey_stream(spark, data_dir, pattern, files_per_batch), strict=False
+    )
     running = clean.groupBy(month_start("data_coleta").alias("month"), "produto").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("valor_venda").alias("__sum")
     )

@@ -78,3 +78,30 @@ def test_replayed_batch_is_appended_once(spark, sf01):
     append(batch, 1)
     ids = sorted(r["id"] for r in tgt.target_rows(spark, name).where(f"id > {base}").collect())
     assert ids == list(range(base + 1, base + 1 + 2 * once))
+
+
+
+def _landing(spark, sf01, order):
+    """Survey rows landed as one file per year, in the given year order."""
+    raw = read_table(spark, sf01, "survey_rows")
+    local = run_dir(spark, "test_landing").replace("file:", "")
+    os.makedirs(f"{local}/in")
+    year = raw.data_da_coleta.substr(-4, 4)
+    for i, y in enumerate(order):
+        raw.where(year == str(y)).coalesce(1).write.parquet(f"{local}/staging/{y}")
+        for f in glob.glob(f"{local}/staging/{y}/*.parquet"):
+            shutil.move(f, f"{local}/in/{i:02d}-{y}.parquet")
+    rest = raw.where(~year.isin([str(y) for y in order]) | year.isNull())
+    rest.coalesce(1).write.parquet(f"{local}/staging/rest")
+    for f in glob.glob(f"{local}/staging/rest/*.parquet"):
+        shutil.move(f, f"{local}/in/99-rest.parquet")
+    return f"{local}/in"
+
+
+def test_running_aggregates_over_many_batches_fold_late_rows(spark, sf01):
+    # Newest years land first, so older months arrive after later ones.
+    folder = _landing(spark, sf01, [2025, 2024, 2023, 2022, 2021, 2020, 2019])
+    counts = jobs.stream_period_counts(spark, folder, pattern="*.parquet", files_per_batch=1)
+    compare_with_sql(counts, jobs.MONTHLY_FUEL_COUNTS_SQL, sf01)
+    nulls = jobs.stream_null_profile(spark, folder, pattern="*.parquet", files_per_batch=2)
+    compare_with_sql(nulls, profiling.NULL_PROFILE_SQL, sf01)
