@@ -138,3 +138,14 @@ def test_command_line_runs_a_job(spark, odd, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 14
     with pytest.raises(clean.ParseError):
         main(["cleaning.clean_prices", odd, str(tmp_path / "strict"), "--strict"])
+
+
+def test_drop_null_rows_is_idempotent(spark, odd):
+    from aferir.operators.columns import drop_null_rows
+
+    parsed = clean.parse_survey_rows(read_table(spark, odd, "survey_rows"))
+    once = drop_null_rows(parsed, ["uf", "bairro", "produto", "data_coleta", "valor_venda"])
+    twice = drop_null_rows(once, ["uf", "bairro", "produto", "data_coleta", "valor_venda"])
+    assert once.count() == twice.count() == clean.clean_prices(
+        read_table(spark, odd, "survey_rows"), strict=False
+    ).count()

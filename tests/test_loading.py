@@ -178,3 +178,17 @@ def test_remove_duplicate_loads(spark, sf01):
     assert Counter(after.collect()) == untouched
     assert after.count() == n_before - len(drops)
     assert tgt.remove_duplicate_loads(spark, name) == 0
+
+
+def test_typed_table_appends_never_replace(spark, odd):
+    from aferir.plans.cleaning import clean_survey
+
+    name = f"appends_{uuid.uuid4().hex[:8]}"
+    location = f"{run_dir(spark, 'test_appends')}/{name}"
+    rows = clean_survey(spark, odd)
+    n = rows.count()
+    write_typed_table(spark, rows, name, location)
+    table = write_typed_table(spark, rows, name, location)
+    assert table.count() == 2 * n
+    counts = Counter(table.collect())
+    assert all(c % 2 == 0 for c in counts.values())
