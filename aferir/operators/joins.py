@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aferir.session import checkpointed
+
 # Largest number of rows a side may have to be broadcast by ``broadcast_if_small``.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -17,7 +19,7 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     rather than computing it twice. Beyond the limit the join stays a shuffle
     join, where adaptive execution splits skewed partitions.
     """
-    stored = side.checkpoint(eager=True)
+    stored = checkpointed(side)
     if stored.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(stored)
     return stored

@@ -33,3 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/aferir/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder now (a reliable checkpoint), so later
+    actions read that copy and lost executors recompute from it, not from the
+    original lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aferir.columns import SOURCE_COLUMNS, plain_name
 from aferir.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from aferir.sources import readers
+from aferir.session import checkpointed
 
 # Executors unpickle the reader functions by value, so they need no installed copy
 # of this package.
@@ -58,7 +59,7 @@ def stage_archives(archives: DataFrame) -> DataFrame:
         "content",
     )
     staged = one_task_per_file(files).mapInArrow(readers.stage_archives, STAGED_DDL)
-    return staged.checkpoint(eager=True)
+    return checkpointed(staged)
 
 
 def file_statuses(staged: DataFrame) -> DataFrame:
