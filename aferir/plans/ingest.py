@@ -134,3 +134,11 @@ def ingest_attempts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.attempt_summary(
         read_table(spark, data_dir, "ingest_log"), read_table(spark, data_dir, "survey_archives")
     )
+
+
+def publication_delay_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per half-year: how long after the period ended its first loadable file was
+    published, and how many files followed it."""
+    archives = read_table(spark, data_dir, "survey_archives")
+    statuses = arc.file_statuses(arc.stage_archives(archives))
+    return ingest.publication_delay(statuses, archives)

@@ -255,3 +255,31 @@ def test_fetch_archives_from_file_addresses(spark, tmp_path):
     assert got[2]["content"] is None and "No such file" in got[2]["error"]
     loaded = ingest.ingest_periods(fetch_archives(manifest), 2024, 2024, str(tmp_path / "rows"))
     assert loaded.rows.count() == 3
+
+
+def test_publication_delay(spark, folder, expected):
+    import datetime as dt
+    import math
+
+    published = {
+        r["uri"]: r["published_at"]
+        for r in pq.read_table(f"{folder}/survey_archives.parquet").to_pylist()
+    }
+    rows = {(r["ano_ref"], r["semestre_ref"]): r for r in jobs.publication_delay_by_period(spark, folder).collect()}
+    periods = {(e[0], e[1]) for e in expected.values()}
+    assert set(rows) == periods
+    for period in periods:
+        files = [(u, e) for u, e in expected.items() if (e[0], e[1]) == period]
+        loaded = [published[u] for u, e in files if e[5] is not None and published[u] is not None]
+        r = rows[period]
+        assert r["files"] == len(files)
+        assert r["loaded"] == sum(1 for _, e in files if e[5] is not None)
+        year, half = period
+        end = dt.datetime(year + (half == 2), 1 if half == 2 else 7, 1, tzinfo=dt.timezone.utc)
+        if loaded:
+            first = min(loaded)
+            assert r["delay_days"] == math.floor((first - end).total_seconds() / 86400)
+            later = sum(1 for u, _ in files if published[u] is not None and published[u] > first)
+            assert r["later_files"] == later
+        else:
+            assert r["delay_days"] is None and r["later_files"] == 0
