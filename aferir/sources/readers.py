@@ -13,7 +13,9 @@ import sys
 import urllib.request
 import zipfile
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text that a CSV reader treats as a missing value (the pandas default set).
 CSV_NULL_TOKENS = frozenset(
@@ -124,51 +126,51 @@ def archive_texts(batches):
         yield pa.RecordBatch.from_pydict(out, schema=TEXT_SCHEMA)
 
 
-class _Staged:
-    """Accumulates staged output rows and yields them in bounded batches."""
+NULL_VALUES = pa.array(sorted(CSV_NULL_TOKENS), pa.string())
 
-    def __init__(self):
-        self.reset()
 
-    def reset(self):
-        self.cols = {f.name: [] for f in STAGED_SCHEMA if f.name != "fields"}
-        self.offsets = [0]
-        self.keys = []
-        self.items = []
-
-    def __len__(self):
-        return len(self.cols["uri"])
+def _record_batch(uri, year, half, header, first_row, flat, n):
+    """Staged 'record' rows for ``n`` records of one file whose fields, padded to
+    the header's width, are concatenated in ``flat``. Null tokens become nulls in
+    one Arrow kernel call rather than per field in Python."""
+    width = len(header)
+    items = pa.array(flat, pa.string())
+    items = pc.if_else(pc.is_in(items, value_set=NULL_VALUES), pa.scalar(None, pa.string()), items)
+    keys = pa.array(header, pa.string()).take(np.tile(np.arange(width, dtype=np.int32), n))
+    fields = pa.MapArray.from_arrays(
+        pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)), keys, items
+    )
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.repeat(pa.scalar(uri, pa.string()), n),
+            pa.repeat(pa.scalar(year, pa.int32()), n),
+            pa.repeat(pa.scalar(half, pa.int32()), n),
+            pa.repeat(pa.scalar("record", pa.string()), n),
+            pa.array(np.arange(first_row, first_row + n, dtype=np.int64)),
+            fields,
+            pa.nulls(n, pa.int32()),
+            pa.nulls(n, pa.string()),
+            pa.nulls(n, pa.list_(pa.string())),
+            pa.nulls(n, pa.bool_()),
+            pa.nulls(n, pa.int64()),
+            pa.nulls(n, pa.string()),
+        ],
+        schema=STAGED_SCHEMA,
+    )
 
-    def add(self, uri, year, half, kind, **values):
-        cols = self.cols
-        cols["uri"].append(uri)
-        cols["ano_ref"].append(year)
-        cols["semestre_ref"].append(half)
-        cols["kind"].append(kind)
-        for name in ("row_number", "members", "status", "header", "loaded", "n_rows", "error"):
-            cols[name].append(values.get(name))
-        header, record = values.get("header_keys"), values.get("record")
-        if record is not None:
-            self.keys.extend(header)
-            self.items.extend(record)
-        self.offsets.append(len(self.keys))
 
-    def batch(self):
-        arrays = []
-        for f in STAGED_SCHEMA:
-            if f.name == "fields":
-                arrays.append(
-                    pa.MapArray.from_arrays(
-                        pa.array(self.offsets, pa.int32()),
-                        pa.array(self.keys, pa.string()),
-                        pa.array(self.items, pa.string()),
-                    )
-                )
-            else:
-                arrays.append(pa.array(self.cols[f.name], f.type))
-        out = pa.RecordBatch.from_arrays(arrays, schema=STAGED_SCHEMA)
-        self.reset()
-        return out
+def _file_batch(uri, year, half, members, status, header, loaded, n_rows, error):
+    """The one staged 'file' row of an archive."""
+    return pa.RecordBatch.from_pylist(
+        [
+            {
+                "uri": uri, "ano_ref": year, "semestre_ref": half, "kind": "file",
+                "row_number": None, "fields": None, "members": members, "status": status,
+                "header": header, "loaded": loaded, "n_rows": n_rows, "error": error,
+            }
+        ],
+        schema=STAGED_SCHEMA,
+    )
 
 
 def _records(zf, name):
@@ -188,11 +190,11 @@ def stage_archives(batches):
     member count, archive ``status``, ``header``, whether the file ``loaded``,
     its record count and the error. A record longer than the header, or a
     byte that is not UTF-8, fails the whole file; records already staged for
-    it are discarded downstream by keeping only files that loaded.
+    it are discarded downstream by keeping only files that loaded. Records are
+    emitted in batches of at most ``BATCH_ROWS``, so memory stays bounded
+    whatever the file's size.
     """
     csv.field_size_limit(sys.maxsize)
-    nulls = CSV_NULL_TOKENS
-    staged = _Staged()
     for batch in batches:
         uris = batch.column("uri").to_pylist()
         years = batch.column("ano_ref").to_pylist()
@@ -202,34 +204,37 @@ def stage_archives(batches):
             members, status, zf, name = open_member(content)
             header, n, error = None, 0, None
             if status is None:
+                flat, pending, first = [], 0, 1
                 try:
                     reader = _records(zf, name)
-                    first = next(reader, None)
-                    header = [] if first is None else list(first)
+                    first_record = next(reader, None)
+                    header = [] if first_record is None else list(first_record)
                     status = "ok"
                     width = len(header)
+                    pad = [None] * width
                     for record in reader:
-                        if not record:
+                        size = len(record)
+                        if not size:
                             continue
-                        if len(record) > width:
-                            error = f"record {n + 1} has {len(record)} fields, header has {width}"
+                        if size > width:
+                            error = f"record {n + 1} has {size} fields, header has {width}"
                             break
                         n += 1
-                        values = [None if v in nulls else v for v in record]
-                        if len(values) < width:
-                            values.extend([None] * (width - len(values)))
-                        staged.add(
-                            uri, year, half, "record", row_number=n,
-                            header_keys=header, record=values,
-                        )
-                        if len(staged) >= BATCH_ROWS:
-                            yield staged.batch()
+                        flat.extend(record)
+                        if size < width:
+                            flat.extend(pad[size:])
+                        pending += 1
+                        if pending == BATCH_ROWS:
+                            yield _record_batch(uri, year, half, header, first, flat, pending)
+                            flat, first, pending = [], n + 1, 0
                 except UnicodeDecodeError as err:
                     status, header, error = "bad_encoding", None, f"not UTF-8: {err.reason}"
                 except (zipfile.BadZipFile, OSError, EOFError, NotImplementedError) as err:
                     status, header, error = "not_zip", None, f"unreadable archive: {err}"
                 except csv.Error as err:
                     error = f"CSV error after record {n}: {err}"
+                if pending and status == "ok" and error is None:
+                    yield _record_batch(uri, year, half, header, first, flat, pending)
             if error is None and status != "ok":
                 error = {
                     "missing": "no content",
@@ -237,14 +242,9 @@ def stage_archives(batches):
                     "member_count": f"ZIP holds {members} files, expected 1",
                 }[status]
             loaded = status == "ok" and error is None
-            staged.add(
-                uri, year, half, "file", members=members, status=status, header=header,
-                loaded=loaded, n_rows=n if loaded else None, error=error,
+            yield _file_batch(
+                uri, year, half, members, status, header, loaded, n if loaded else None, error
             )
-            if len(staged) >= BATCH_ROWS:
-                yield staged.batch()
-    if len(staged):
-        yield staged.batch()
 
 
 def fetch_uris(batches, timeout=60.0):
