@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their staged and written tables there, so every executor can read
-    what another wrote, and a lost executor's work can be recomputed from it.
+    what another wrote, and a lost executor's work can be recomputed from it. A
+    local session without the setting gets a fresh folder; elsewhere it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach"
+            )
+        # A local session runs every task on this machine, so a folder here is shared.
+        path = tempfile.mkdtemp(prefix="aferir-")
+        spark.sparkContext.setCheckpointDir(path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
