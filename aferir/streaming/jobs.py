@@ -47,6 +47,8 @@ class AppendWithIds:
     """``foreachBatch`` function: clean a micro-batch and append it to the target
     with ids after the current maximum, exactly once per batch.
 
+    A micro-batch of the file source is a narrow scan of fixed files (a replay
+    reads the same files), so its rows are numbered in place without a copy.
     Before appending, the batch's first id and row count go to a ledger entry
     keyed by the batch id. A replayed batch (after a failure between the append
     and the checkpoint commit) finds its ledger entry; if its id range is already
@@ -68,7 +70,7 @@ class AppendWithIds:
         clean = clean_prices(batch, strict=False)
         if entry is None:
             last = tgt.max_id(spark, self.table)
-            rows = tgt.prepare_load(clean, last)
+            rows = tgt.prepare_load(clean, last, stable=True)
             n = rows.top_id - last
             spark.createDataFrame([(batch_id, last + 1, n)], self.LEDGER).write.mode(
                 "append"
@@ -84,7 +86,7 @@ class AppendWithIds:
             )
             if done or n == 0:
                 return
-            rows = tgt.prepare_load(clean, first - 1)
+            rows = tgt.prepare_load(clean, first - 1, stable=True)
         if n:
             tgt.append(spark, self.table, rows)
 
