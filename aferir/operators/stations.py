@@ -143,3 +143,21 @@ def brand_switches(clean: DataFrame) -> DataFrame:
     return stepped.where(
         F.col("from_brand").isNotNull() & (F.col("from_brand") != F.col("to_brand"))
     )
+
+
+def survey_regularity(clean: DataFrame) -> DataFrame:
+    """Per (station, fuel): survey dates, the gaps in days between successive dates
+    (median, linearly interpolated, and longest), and the date range; null gaps for
+    a single date. Rows are reduced to one per (station, fuel, date) before the
+    ordered window, and each group's gaps are at most its number of dates."""
+    key = ["cnpj", "produto"]
+    days = clean.where(is_station("cnpj")).select(*key, "data_coleta").distinct()
+    series = Window.partitionBy(*key).orderBy("data_coleta")
+    gaps = days.withColumn("__gap", F.datediff("data_coleta", F.lag("data_coleta").over(series)))
+    return gaps.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("dates"),
+        F.percentile("__gap", 0.5).alias("median_gap_days"),
+        F.max("__gap").alias("longest_gap_days"),
+        F.min("data_coleta").alias("first_date"),
+        F.max("data_coleta").alias("last_date"),
+    )

@@ -108,3 +108,20 @@ def brand_switch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date on which a station's observed brand changes, with the previous
     survey date and the brands before and after."""
     return stations.brand_switches(clean_survey(spark, data_dir))
+
+
+# Gaps between successive survey dates per station and fuel.
+STATION_SURVEY_REGULARITY_SQL = f"""
+WITH d AS (SELECT DISTINCT cnpj, produto, data_coleta FROM ({_STATIONS_SQL}) s),
+g AS (SELECT *, datediff('day', lag(data_coleta) OVER (PARTITION BY cnpj, produto ORDER BY data_coleta),
+                         data_coleta) AS gap FROM d)
+SELECT cnpj, produto, count(*) AS dates, quantile_cont(gap, 0.5) AS median_gap_days,
+       max(gap) AS longest_gap_days, min(data_coleta) AS first_date, max(data_coleta) AS last_date
+FROM g GROUP BY cnpj, produto
+"""
+
+
+def station_survey_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and longest gaps between successive survey dates per station and
+    fuel, to find stations dropped from or irregular in the survey."""
+    return stations.survey_regularity(clean_survey(spark, data_dir))

@@ -48,6 +48,7 @@ JOBS = [
     (stations.station_survey_frequency, stations.STATION_SURVEY_FREQUENCY_SQL),
     (stations.station_price_changes, stations.STATION_PRICE_CHANGES_SQL),
     (stations.brand_switch_events, stations.BRAND_SWITCH_EVENTS_SQL),
+    (stations.station_survey_regularity, stations.STATION_SURVEY_REGULARITY_SQL),
 ]
 
 
