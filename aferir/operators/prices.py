@@ -152,6 +152,31 @@ def ethanol_gasoline_ratio(clean: DataFrame) -> DataFrame:
     )
 
 
+def ethanol_gasoline_correlation(clean: DataFrame) -> DataFrame:
+    """Per (uf, month): stations that sold both ethanol and gasoline that month, and
+    the Pearson correlation across those stations between their mean ethanol and
+    mean gasoline prices (null for fewer than two stations or no variation).
+
+    Rows are first reduced to one per (station, month) with both means, so the
+    correlation aggregates one row per station."""
+    is_e, is_g = F.col("produto") == ETHANOL, F.col("produto") == GASOLINE
+    per_station = (
+        clean.where(is_station("cnpj") & F.col("produto").isin(ETHANOL, GASOLINE))
+        .withColumn("month", month_start("data_coleta"))
+        .groupBy("uf", "month", "cnpj")
+        .agg(
+            F.avg(F.when(is_e, F.col("valor_venda"))).alias("__e"),
+            F.avg(F.when(is_g, F.col("valor_venda"))).alias("__g"),
+        )
+        .where(F.col("__e").isNotNull() & F.col("__g").isNotNull())
+    )
+    corr = F.corr("__e", "__g")
+    return per_station.groupBy("uf", "month").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.when(~F.isnan(corr), corr).alias("correlation"),
+    )
+
+
 def brand_comparison(clean: DataFrame) -> DataFrame:
     """Each brand's mean price against the mean of all rows, per fuel and half-year,
     with the brand's rank (1 cheapest, ties share a rank)."""

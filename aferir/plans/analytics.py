@@ -291,3 +291,23 @@ def survey_gaps_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a state has no survey rows for a fuel it is otherwise
     surveyed for, to judge coverage over time."""
     return prices.survey_gaps(clean_survey(spark, data_dir))
+
+
+# Correlation of stations' ethanol and gasoline prices per state and month.
+ETHANOL_GASOLINE_CORRELATION_SQL = f"""
+WITH s AS (SELECT uf, CAST(date_trunc('month', data_coleta) AS DATE) AS month, cnpj,
+                  avg(valor_venda) FILTER (WHERE produto = 'ETANOL') AS e,
+                  avg(valor_venda) FILTER (WHERE produto = 'GASOLINA') AS g
+           FROM ({CLEAN_ROWS_SQL}) c
+           WHERE cnpj IS NOT NULL AND cnpj <> '' AND produto IN ('ETANOL', 'GASOLINA')
+           GROUP BY ALL)
+SELECT uf, month, count(*) AS stations,
+       CASE WHEN count(*) < 2 OR isnan(corr(e, g)) THEN NULL ELSE corr(e, g) END AS correlation
+FROM s WHERE e IS NOT NULL AND g IS NOT NULL GROUP BY uf, month
+"""
+
+
+def fuel_price_correlation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely stations' ethanol and gasoline prices move together, per state
+    and month: the correlation across stations selling both."""
+    return prices.ethanol_gasoline_correlation(clean_survey(spark, data_dir))
