@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aferir.columns import SOURCE_COLUMNS, plain_name
+from aferir.operators.columns import tag_period_from_path
 from aferir.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from aferir.sources import readers
 from aferir.session import checkpointed
@@ -134,6 +135,21 @@ def header_drift(statuses: DataFrame, expected=SOURCE_COLUMNS) -> DataFrame:
     )
 
 
+def read_archive_folder(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """Archives already downloaded to ``folder`` (files matching ``pattern``) as
+    (``uri``, ``ano_ref``, ``semestre_ref``, ``content``), the period read from a
+    file name of the form ``...-YYYY-0S...``; files whose names carry no period get
+    null tags. Spark's binary file source holds each file's bytes in one row, so
+    this suits archives up to a few hundred megabytes."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .load(folder)
+        .select(F.col("path").alias("uri"), "content")
+    )
+    return tag_period_from_path(files, "uri").select("uri", "ano_ref", "semestre_ref", "content")
+
+
 def fetch_archives(manifest: DataFrame) -> DataFrame:
     """Download every file of a manifest (``uri``, ``ano_ref``, ``semestre_ref``) in
     parallel, one task per file; failures are reported per file in ``error``."""

@@ -283,3 +283,18 @@ def test_publication_delay(spark, folder, expected):
             assert r["later_files"] == later
         else:
             assert r["delay_days"] is None and r["later_files"] == 0
+
+
+def test_ingest_from_a_folder_of_archives(spark, tmp_path):
+    # Made-up archives written as files named by period.
+    (tmp_path / "ca-2024-01.zip").write_bytes(EDGE_FILES["good"])
+    (tmp_path / "ca-2024-02.zip").write_bytes(EDGE_FILES["reordered"])
+    (tmp_path / "ca-2025-01.zip").write_bytes(EDGE_FILES["surplus"])
+    (tmp_path / "notes.txt").write_bytes(b"not an archive")
+    archives = arc.read_archive_folder(spark, str(tmp_path))
+    tags = {r["uri"].rsplit("/", 1)[-1]: (r["ano_ref"], r["semestre_ref"]) for r in archives.collect()}
+    assert tags == {"ca-2024-01.zip": (2024, 1), "ca-2024-02.zip": (2024, 2), "ca-2025-01.zip": (2025, 1)}
+    result = ingest.ingest_periods(archives, 2024, 2025, str(tmp_path / "rows"))
+    assert result.rows.count() == 4
+    report = {r["semestre_ref"] if r["ano_ref"] == 2024 else 0: r["ok"] for r in result.report.collect()}
+    assert report == {1: True, 2: True, 0: False}
