@@ -77,3 +77,28 @@ def test_whole_table_type_inference(spark):
     values = typed.orderBy("cnpj_da_revenda").collect()
     assert [r["a"] for r in values] == [None, 12, -3] and values[1]["cnpj_da_revenda"] == "007"
     assert [r["b"] for r in values] == [None, 5.5, 6.0]
+
+
+def test_scan_typed_matches_a_python_parse(spark, sf01):
+    import re
+
+    from aferir.plans import profiling
+    from aferir.session import read_table
+
+    raw = read_table(spark, sf01, "survey_rows")
+    typed = profiling.scan_typed(spark, sf01)
+    assert typed.columns == raw.columns
+    pattern = re.compile(r" *[+-]?([0-9]+(,[0-9]*)?|,[0-9]+) *")
+    def parse(v):
+        return None if v is None else float(v.strip().replace(",", "."))
+
+    def order(x):
+        return (x is None, x or 0.0)
+
+    raw_values = [v for (v,) in raw.select("valor_de_compra").collect()]
+    assert all(v is None or pattern.fullmatch(v) for v in raw_values)
+    want = sorted((parse(v) for v in raw_values), key=order)
+    got = sorted((v for (v,) in typed.select("valor_de_compra").collect()), key=order)
+    assert got == want
+    same = [c for c in raw.columns if c != "valor_de_compra"]
+    assert raw.select(*same).exceptAll(typed.select(*same)).count() == 0

@@ -5,6 +5,7 @@ import io
 import zipfile
 from collections import Counter
 
+import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -298,3 +299,33 @@ def test_ingest_from_a_folder_of_archives(spark, tmp_path):
     assert result.rows.count() == 4
     report = {r["semestre_ref"] if r["ano_ref"] == 2024 else 0: r["ok"] for r in result.report.collect()}
     assert report == {1: True, 2: True, 0: False}
+
+
+def test_tag_period_matches_listing(spark, folder, expected):
+    rows = jobs.tag_period(spark, folder).collect()
+    assert len(rows) == sum(len(e[5]) for e in expected.values() if e[5] is not None)
+    assert all((r["ano_ref"], r["semestre_ref"]) == (r["listed_ano"], r["listed_semestre"]) for r in rows)
+
+
+def test_ingest_clean_load_matches_sql_over_pandas_rows(spark, folder, expected):
+    from aferir.plans import loading
+    from tests.compare import assert_same_rows
+
+    frames = [
+        e[5].rename(columns=plain_name).assign(ano_ref=e[0], semestre_ref=e[1])
+        for e in expected.values() if e[5] is not None
+    ]
+    stacked = pd.concat(frames, ignore_index=True)
+    for c in STACKED_COLUMNS:
+        if c not in stacked.columns:
+            stacked[c] = None
+    stacked = stacked[list(STACKED_COLUMNS)].astype(object).where(stacked[list(STACKED_COLUMNS)].notna(), None)
+    con = duckdb.connect()
+    con.register("stacked_frame", stacked)
+    con.execute(
+        "CREATE VIEW survey_rows AS SELECT * REPLACE (CAST(ano_ref AS INT) AS ano_ref, "
+        "CAST(semestre_ref AS INT) AS semestre_ref) FROM stacked_frame"
+    )
+    want = con.sql(loading.LOAD_ROWS_SQL).fetchall()
+    got = loading.ingest_clean_load(spark, folder).collect()
+    assert_same_rows([tuple(r)[1:] for r in got], want)
