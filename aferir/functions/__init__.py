@@ -1,5 +1,7 @@
-"""Column expressions. All are built-in Spark expressions, so they stay inside
-whole-stage code generation and never call back into Python."""
+"""Column expressions. The parsers and helpers exported here are built-in Spark
+expressions, so they stay inside whole-stage code generation and never call back
+into Python. ``folding`` holds the one text rule Spark lacks (Unicode NFC), run
+through a pandas UDF on distinct values only."""
 
 from aferir.functions.parse import (
     DAY_FIRST_DATE_PATTERN,
