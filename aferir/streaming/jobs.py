@@ -16,12 +16,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from aferir.columns import CLEAN_COLUMNS
 from aferir.functions import month_start
 from aferir.operators.clean import clean_prices, parse_survey_rows
-from aferir.operators.columns import missing_value
+from aferir.operators.columns import missing_value, tag_period_from_path
 from aferir.plans.cleaning import CLEAN_ROWS_SQL
 from aferir.plans.loading import working_target
 from aferir.session import run_dir
 from aferir.sinks import target as tgt
 from aferir.sinks.tables import ensure_table
+from aferir.sources import archives as arc
 
 
 def survey_stream(
@@ -213,3 +214,50 @@ def stream_period_counts(
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     return spark.read.parquet(out)
+
+
+def ingest_archive_stream(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    pattern: str = "*.zip",
+    files_per_batch: int | None = None,
+) -> None:
+    """Ingest archives as they land in ``landing`` (period read from file names),
+    processing what is there and stopping.
+
+    Each micro-batch is parsed once (staged), and the rows of the files that load
+    whole go to ``out/rows/batch=<id>``, partitioned by period inside; the per-file
+    report goes to ``out/report/batch=<id>``. Both are replaced when a batch is
+    replayed, so a restart after a failure neither repeats nor loses rows.
+    """
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", pattern)
+    )
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    files = tag_period_from_path(
+        stream.load(landing).select(F.col("path").alias("uri"), "content"), "uri"
+    ).select("uri", "ano_ref", "semestre_ref", "content")
+
+    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
+        staged = arc.stage_archives(batch)
+        files_n, loaded, names = arc.summary(staged)
+        arc.file_statuses(staged).select(
+            "uri", "ano_ref", "semestre_ref", "loaded", "n_rows", "error"
+        ).write.mode("overwrite").parquet(f"{out}/report/batch={batch_id}")
+        if loaded:
+            rows = arc.stack_records(arc.loaded_records(staged, loaded), names)
+            rows.write.mode("overwrite").partitionBy("ano_ref", "semestre_ref").parquet(
+                f"{out}/rows/batch={batch_id}"
+            )
+
+    _run(files.writeStream.foreachBatch(ingest_batch), checkpoint)
+
+
+def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Rows written by ``ingest_archive_stream``, columns aligned across batches."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{out}/rows")
