@@ -192,3 +192,20 @@ def test_typed_table_appends_never_replace(spark, odd):
     assert table.count() == 2 * n
     counts = Counter(table.collect())
     assert all(c % 2 == 0 for c in counts.values())
+
+
+def test_jdbc_declared_column_types(spark):
+    from aferir.sinks.jdbc import TARGET_JDBC_TYPES, read_jdbc, write_jdbc_batches
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = _clean_rows(spark, [("00000001000100", "SE", "SP", 5.4995)])
+    write_jdbc_batches(rows, url, "T", props, column_types=TARGET_JDBC_TYPES)
+    back = read_jdbc(spark, url, "T", props)
+    types = {name.lower(): t for name, t in back.dtypes}
+    assert types["valor_venda"] == "decimal(10,3)"
+    assert {k.lower(): v for k, v in back.first().asDict().items()}["uf"] == "SP"
+    with pytest.raises(Exception):
+        write_jdbc_batches(
+            _clean_rows(spark, [("1", "SE", "SPX", 5.0)]), url, "T", props, column_types=TARGET_JDBC_TYPES
+        )
