@@ -88,3 +88,20 @@ def test_station_keyed_aggregations_combine_before_shuffling(spark, sf01, job):
         if "Exchange hashpartitioning(cnpj" in line:
             below = "\n".join(lines[i + 1 : i + 6])
             assert "partial_" in below or "HashAggregate(keys=[cnpj" in below, line
+
+
+def test_clean_prices_runs_in_generated_code(spark, sf01):
+    text = plan(cleaning.clean_survey(spark, sf01))
+    assert "[codegen id : 1]" in text
+    assert "Filter [codegen id : 1]" in text and "Project [codegen id : 1]" in text
+
+
+def test_loaded_records_are_filtered_by_a_broadcast_semi_join(spark, sf01):
+    from aferir.session import read_table
+    from aferir.sources import archives as arc
+
+    staged = arc.stage_archives(read_table(spark, sf01, "survey_archives"))
+    _, loaded, _ = arc.summary(staged)
+    text = plan(arc.loaded_records(staged, loaded), "simple")
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "Exchange hashpartitioning" not in text
