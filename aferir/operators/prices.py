@@ -452,6 +452,40 @@ def survey_gaps(clean: DataFrame) -> DataFrame:
     return expected.join(months, ["uf", "produto", "month"], "left_anti")
 
 
+def state_spread(clean: DataFrame) -> DataFrame:
+    """Per (produto, ano, semestre): the number of states, the highest and lowest
+    state mean price with their states (ties: the first state by code), the spread
+    between them, and the spread's change from the immediately preceding half-year
+    (null when that half-year has no rows). Means are exact decimals."""
+    per_state = (
+        with_half_year(clean)
+        .groupBy("produto", "ano", "semestre", "uf")
+        .agg(exact_mean().alias("__mean"))
+    )
+    spread = per_state.groupBy("produto", "ano", "semestre").agg(
+        F.count(F.lit(1)).alias("states"),
+        F.max("__mean").alias("__max"),
+        F.min("__mean").alias("__min"),
+        F.min_by("uf", F.struct(-F.col("__mean"), F.col("uf"))).alias("top_state"),
+        F.min_by("uf", F.struct(F.col("__mean"), F.col("uf"))).alias("bottom_state"),
+    ).withColumn("__idx", period_index("ano", "semestre"))
+    series = Window.partitionBy("produto").orderBy("__idx")
+    gap = F.col("__max") - F.col("__min")
+    prev = F.when(F.lag("__idx").over(series) == F.col("__idx") - 1, F.lag(gap).over(series))
+    return spread.select(
+        "produto",
+        "ano",
+        "semestre",
+        "states",
+        F.col("__max").cast("double").alias("max_state_avg"),
+        "top_state",
+        F.col("__min").cast("double").alias("min_state_avg"),
+        "bottom_state",
+        gap.cast("double").alias("spread"),
+        (gap - prev).cast("double").alias("spread_change"),
+    )
+
+
 def regional_rollup(clean: DataFrame) -> DataFrame:
     """Rows and mean price per fuel and half-year at three levels: (regiao, uf)
     'state', regiao 'region' and 'country'. One grouping-sets aggregation."""

@@ -311,3 +311,26 @@ def fuel_price_correlation_by_state(spark: SparkSession, data_dir: str) -> DataF
     """How closely stations' ethanol and gasoline prices move together, per state
     and month: the correlation across stations selling both."""
     return prices.ethanol_gasoline_correlation(clean_survey(spark, data_dir))
+
+
+# Spread between the most and least expensive state per fuel and half-year.
+REGIONAL_PRICE_CONVERGENCE_SQL = f"""
+WITH s AS (SELECT produto, ano, semestre, uf, avg(CAST(valor_venda AS DECIMAL(18,9))) AS m
+           FROM ({_HALF_ROWS_SQL}) h GROUP BY ALL),
+r AS (SELECT produto, ano, semestre, count(*) AS states, max(m) AS mx, min(m) AS mn,
+             arg_min(uf, (-m, uf)) AS top_state, arg_min(uf, (m, uf)) AS bottom_state,
+             ano * 2 + semestre - 1 AS idx
+      FROM s GROUP BY produto, ano, semestre)
+SELECT r.produto, r.ano, r.semestre, r.states, CAST(r.mx AS DOUBLE) AS max_state_avg, r.top_state,
+       CAST(r.mn AS DOUBLE) AS min_state_avg, r.bottom_state,
+       CAST(r.mx - r.mn AS DOUBLE) AS spread,
+       CAST((r.mx - r.mn) - (p.mx - p.mn) AS DOUBLE) AS spread_change
+FROM r LEFT JOIN r p ON p.produto = r.produto AND p.idx = r.idx - 1
+"""
+
+
+def regional_price_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel and half-year, the spread between the most and least expensive
+    state's mean price and its change from the previous half-year, to see whether
+    regional prices converge."""
+    return prices.state_spread(clean_survey(spark, data_dir))
