@@ -135,3 +135,6 @@ NULL_TOKENS = (
 # Fuel names as the survey spells them.
 ETHANOL = "ETANOL"
 GASOLINE = "GASOLINA"
+
+# Brand value of stations without a brand.
+UNBRANDED = "BRANCA"

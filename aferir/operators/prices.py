@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aferir.columns import ETHANOL, GASOLINE
+from aferir.columns import ETHANOL, GASOLINE, UNBRANDED
 from aferir.functions import half_of, is_station, month_start, period_index
 from aferir.operators.joins import broadcast_if_small
 from aferir.operators.quantiles import exact_quantiles
@@ -486,6 +486,35 @@ def state_spread(clean: DataFrame) -> DataFrame:
     )
 
 
+def brand_premium(clean: DataFrame) -> DataFrame:
+    """Per (uf, cidade, produto, month, bandeira) with unbranded stations in the
+    same city, fuel and month: the brand's rows and mean price, the unbranded mean,
+    and the premium (difference and percentage). Means are exact decimals; the
+    unbranded mean is attached by a window over the small per-brand table."""
+    group = ["uf", "cidade", "produto", "month"]
+    per_brand = (
+        clean.where(F.col("cidade").isNotNull() & F.col("bandeira").isNotNull())
+        .withColumn("month", month_start("data_coleta"))
+        .groupBy(*group, "bandeira")
+        .agg(F.count(F.lit(1)).alias("rows"), exact_mean().alias("__mean"))
+    )
+    city = Window.partitionBy(*group)
+    unbranded = F.max(F.when(F.col("bandeira") == UNBRANDED, F.col("__mean"))).over(city)
+    paired = per_brand.withColumn("__base", unbranded).where(
+        (F.col("bandeira") != UNBRANDED) & F.col("__base").isNotNull()
+    )
+    mean, base = F.col("__mean").cast("double"), F.col("__base").cast("double")
+    return paired.select(
+        *group,
+        "bandeira",
+        "rows",
+        mean.alias("avg_price"),
+        base.alias("unbranded_avg"),
+        (mean - base).alias("premium"),
+        (100 * (mean - base) / base).alias("premium_pct"),
+    )
+
+
 def regional_rollup(clean: DataFrame) -> DataFrame:
     """Rows and mean price per fuel and half-year at three levels: (regiao, uf)
     'state', regiao 'region' and 'country'. One grouping-sets aggregation."""

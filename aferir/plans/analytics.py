@@ -334,3 +334,22 @@ def regional_price_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     state's mean price and its change from the previous half-year, to see whether
     regional prices converge."""
     return prices.state_spread(clean_survey(spark, data_dir))
+
+
+# Each brand's mean price against unbranded stations per city, fuel and month.
+BRAND_PREMIUM_BY_CITY_SQL = f"""
+WITH b AS (SELECT uf, cidade, produto, CAST(date_trunc('month', data_coleta) AS DATE) AS month,
+                  bandeira, count(*) AS rows, avg(valor_venda) AS m
+           FROM ({CLEAN_ROWS_SQL}) c WHERE cidade IS NOT NULL AND bandeira IS NOT NULL GROUP BY ALL)
+SELECT b.uf, b.cidade, b.produto, b.month, b.bandeira, b.rows, b.m AS avg_price,
+       u.m AS unbranded_avg, b.m - u.m AS premium, 100 * (b.m - u.m) / u.m AS premium_pct
+FROM b JOIN b u ON u.uf = b.uf AND u.cidade = b.cidade AND u.produto = b.produto
+               AND u.month = b.month AND u.bandeira = 'BRANCA'
+WHERE b.bandeira <> 'BRANCA'
+"""
+
+
+def brand_premium_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each brand charges over unbranded stations in the same city, fuel and
+    month."""
+    return prices.brand_premium(clean_survey(spark, data_dir))

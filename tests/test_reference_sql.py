@@ -45,6 +45,7 @@ JOBS = [
     (analytics.survey_gaps_by_state, analytics.SURVEY_GAPS_BY_STATE_SQL),
     (analytics.fuel_price_correlation_by_state, analytics.ETHANOL_GASOLINE_CORRELATION_SQL),
     (analytics.regional_price_convergence, analytics.REGIONAL_PRICE_CONVERGENCE_SQL),
+    (analytics.brand_premium_by_city, analytics.BRAND_PREMIUM_BY_CITY_SQL),
     (stations.station_latest_attributes, stations.STATION_LATEST_ATTRIBUTES_SQL),
     (stations.station_brand_history, stations.STATION_BRAND_HISTORY_SQL),
     (stations.station_survey_frequency, stations.STATION_SURVEY_FREQUENCY_SQL),
