@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from aferir.operators.joins import broadcast_if_small
 from aferir.session import checkpointed
 
+LETTERS = "aeinorst"  # counted in a line's id, three bits each
+
 
 def segment_bounds(length: Column, number: int, segments: int) -> tuple[Column, Column]:
     """First character (from 0) and size of one segment of a line."""
@@ -60,9 +62,16 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     prefixes that end there match with so many errors. Each character of ``left`` moves all
     diagonals at once.
     """
+    characters = F.struct(F.split(left, "").alias("a"), F.split(right, "").alias("b"))
+    # The transform names the split texts, which would be split anew in every step.
+    return F.when(F.abs(F.char_length(right) - F.char_length(left)) > edits, False).otherwise(
+        F.get(F.transform(F.array(characters), lambda c: _band(c["a"], c["b"], left, right, edits)), F.lit(0))
+    )
+
+
+def _band(a: Column, b: Column, left: Column, right: Column, edits: int) -> Column:
     width = 2 * edits + 1
     full = (1 << width) - 1
-    a, b = F.split(left, ""), F.split(right, "")
     gap = F.char_length(right) - F.char_length(left)
 
     def moved(state: Column, match: Column) -> Column:
@@ -86,14 +95,33 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     length = F.char_length(left)
     steps = F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(F.array().cast("array<int>"))
     end = F.aggregate(steps, start, step, lambda state: state[f"r{edits}"])
-    return F.when(F.abs(gap) > edits, False).otherwise(
-        F.call_function("shiftright", end, F.greatest(gap + edits, F.lit(0))).bitwiseAND(F.lit(1)) == 1
-    )
+    return F.call_function("shiftright", end, F.greatest(gap + edits, F.lit(0))).bitwiseAND(F.lit(1)) == 1
+
+
+def line_id(line: Column) -> Column:
+    """A line's hash, whose last bits count some of its letters (modulo 8 each)."""
+    counts, bits = F.lit(0).cast("long"), 3 * len(LETTERS)
+    for i, letter in enumerate(LETTERS):
+        count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        counts = counts.bitwiseOR(F.shiftleft((count % 8).cast("long"), 3 * i))
+    return F.shiftleft(F.shiftright(F.xxhash64(line), bits), bits).bitwiseOR(counts)
+
+
+def may_be_near(a: Column, b: Column, edits: int) -> Column:
+    """False if the letter counts in two line ids rule out so few edits: an edit changes one
+    count by one, or two of them."""
+    total, fits = F.lit(0), F.lit(True)
+    for i in range(len(LETTERS)):
+        counts = [F.shiftright(line, 3 * i).bitwiseAND(F.lit(7)) for line in (a, b)]
+        gap = F.abs(counts[0] - counts[1])
+        gap = F.least(gap, 8 - gap)
+        total, fits = total + gap, fits & (gap <= edits)
+    return fits & (total <= 2 * edits)
 
 
 def near_line_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """Candidate pairs ``a``, ``b`` of distinct lines (columns ``line``, ``id``) that share a
-    segment; every pair within ``edits`` edits is among them."""
+    segment; every pair within ``edits`` edits is among them. ``id`` is the ``line_id``."""
     length = F.char_length("line")
 
     def keyed(keys: list[Column], name: str) -> DataFrame:
@@ -101,7 +129,7 @@ def near_line_pairs(lines: DataFrame, edits: int) -> DataFrame:
         return rows.where("key is not null")
 
     index, probes = keyed(index_keys(F.col("line"), length, edits), "a"), keyed(probe_keys(F.col("line"), length, edits), "b")
-    pairs = index.join(probes, "key").where("a != b")
+    pairs = index.join(probes, "key").where((F.col("a") != F.col("b")) & may_be_near(F.col("a"), F.col("b"), edits))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -117,30 +145,35 @@ def drop_repeated_lines(
     ``doc_id`` count as one document; rows with a null id are left as they are.
     """
     split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = split.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
-    seen = checkpointed(lines.select("id", "doc_id", "place"))
+    lines = split.where(F.trim("line") != "").withColumn("id", line_id(F.col("line")))
+    lines = lines.withColumn("check", F.hash("line"))  # equal lines agree in 64 + 32 bits
+    same = ["id", "check"]
+    seen = checkpointed(lines.select(*same, "doc_id", "place"))
     at = F.struct("doc_id", "place")
-    firsts = seen.groupBy("id").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    firsts = seen.groupBy(*same).agg(F.min(at).alias("first"), F.max(at).alias("last"))
     long_lines = lines.where(F.char_length("line") >= near_chars).select("id", "line").distinct()
     pairs = checkpointed(near_line_pairs(long_lines, edits))
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = checkpointed(lines.select("id", "line").join(wanted, "id", "left_semi").distinct().join(firsts, "id"))
-    sides = [texts.select(F.col("id").alias(n), F.col("line").alias(f"{n}_line"), F.col("first").alias(f"{n}_first")) for n in "ab"]
+    texts = checkpointed(lines.select(*same, "line").join(wanted, "id", "left_semi").distinct().join(firsts, same))
+    sides = [
+        texts.select(F.col("id").alias(n), F.struct("first", "id", "check", "line").alias(f"{n}_line")) for n in "ab"
+    ]
     near = (
         pairs.join(sides[0], "a")
         .join(sides[1], "b")
-        .where(within_edits(F.col("a_line"), F.col("b_line"), edits))
-        .select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("id"))
+        .where(within_edits(F.col("a_line.line"), F.col("b_line.line"), edits))
+        .select(F.greatest("a_line", "b_line").alias("later"))
+        .select("later.id", "later.check")
         .distinct()
         .withColumn("near", F.lit(True))
     )
-    repeated = firsts.join(near, "id", "left").where("near or first != last")
-    gone = seen.join(repeated, "id").where(F.coalesce("near", F.lit(False)) | (at != F.col("first")))
+    repeated = firsts.join(near, same, "left").where("near or first != last")
+    gone = seen.join(repeated, same).where(F.coalesce("near", F.lit(False)) | (at != F.col("first")))
     # A document's list is no longer than the document.
     gone = gone.groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda _, place: ~F.array_contains("gone", place))
-    return docs.select("doc_id", "text", *keep).join(gone, "doc_id", "left").select(
+    return docs.select("doc_id", "text", *keep).join(broadcast_if_small(gone), "doc_id", "left").select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
