@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aferir.operators.joins import broadcast_if_small
 from aferir.session import checkpointed
 
-LETTERS = "aeinorst"  # counted in a line's id, three bits each
+LETTERS = "aehilnorstdu"  # counted in a line's id, three bits each
 
 
 def segment_bounds(length: Column, number: int, segments: int) -> tuple[Column, Column]:
