@@ -23,6 +23,7 @@ from aferir.session import checkpointed
 WORDS = 5
 SKETCHES = 16
 SAMPLED = 4
+SMALL_BUCKET = 8  # texts up to which all pairs of a bucket are compared
 _RANDOM = np.random.default_rng(5)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = _RANDOM.integers(1, 2**63, WORDS + SKETCHES + SAMPLED, dtype=np.uint64) | np.uint64(1)
@@ -183,32 +184,35 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
     links, component = None, None
     while True:
-        # Each bucket's first text is compared with the others; its class then leaves the
-        # bucket, and what is left is compared anew.
-        firsts = members.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"))
+        # In a small bucket all texts are compared. In a larger one the first text is compared
+        # with the others; its class then leaves the bucket, and the rest is compared anew.
+        firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+        shared = members.join(firsts, "bucket")
+        small = shared.where(F.col("n") <= SMALL_BUCKET)
+        others = small.select("bucket", F.col("node").alias("b"))
         pairs = (
-            members.join(firsts.where("b < last").drop("last"), "bucket")
-            .where("node != b")
-            .select(F.col("node").alias("a"), "b")
+            shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("first")))
+            .select(F.col("node").alias("a"), F.col("first").alias("b"))
+            .union(small.join(others, "bucket").where("node > b").select(F.col("node").alias("a"), "b"))
             .distinct()
         )
         if links is not None:
             pairs = pairs.join(links, ["a", "b"], "left_anti")
         pairs = checkpointed(pairs)
-        if pairs.isEmpty():
+        if not pairs.isEmpty():
+            found = checkpointed(_verified(known, pairs, least))
+            links = found if links is None else checkpointed(links.union(found))
+            component = checkpointed(connected_components(links.where("near").select("a", "b")))
+        elif links is None:
             break
-        found = checkpointed(_verified(known, pairs, least))
-        links = found if links is None else checkpointed(links.union(found))
-        component = checkpointed(connected_components(links.where("near").select("a", "b")))
-        named = members.join(component.withColumnRenamed("component", "c"), "node", "left").withColumn(
+        left = shared.where(F.col("n") > SMALL_BUCKET).select("node", "bucket")
+        named = left.join(component.withColumnRenamed("component", "c"), "node", "left").withColumn(
             "c", F.coalesce("c", "node")
         )
-        first_class = named.groupBy("bucket").agg(F.min("node").alias("node")).join(
-            component.withColumnRenamed("component", "gone"), "node", "left"
-        ).select("bucket", F.coalesce("gone", "node").alias("gone"))
-        members = checkpointed(
-            named.join(first_class, "bucket").where("c != gone").select("node", "bucket")
-        )
+        if left.isEmpty():
+            break
+        gone = named.groupBy("bucket").agg(F.min_by("c", "node").alias("gone"))
+        members = checkpointed(named.join(gone, "bucket").where("c != gone").select("node", "bucket"))
     classes = sketched.join(texts.select("digest", "node"), "digest").select("doc_id", "node").distinct()
     if component is None:
         return classes.select("doc_id", F.col("node").alias("class_id"), F.lit(0).cast("long").alias("links"))
