@@ -171,51 +171,48 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     without words are near equal texts only. Rows with a null id are left out; repeated ids
     give one row.
     """
-    known = docs.where("doc_id is not null")
+    spark, known = docs.sparkSession, docs.where("doc_id is not null")
     text = F.coalesce("text", F.lit(""))
     rows = known.select("doc_id", "text", F.md5(text.cast("binary")).alias("digest"))
     sketched = checkpointed(
         rows.mapInArrow(_sketched, "doc_id long, digest string, sketches array<long>")
     )
     # One node per distinct text, named by the first document that has it.
-    texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("sketches").alias("sketches"))
-    members = checkpointed(
-        texts.select("node", F.explode("sketches").alias("bucket"))
+    texts = checkpointed(
+        sketched.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("sketches").alias("sketches"))
     )
-    links, component = None, None
+    sampled = texts.select("node", F.posexplode("sketches").alias("place", "sketch"))
+    members = checkpointed(sampled.withColumnRenamed("sketch", "bucket"))
+    links = spark.createDataFrame([], "a long, b long, near boolean")
     while True:
-        # In a small bucket all texts are compared. In a larger one the first text is compared
-        # with the others; its class then leaves the bucket, and the rest is compared anew.
+        # In a small bucket all texts are compared, in a larger one all with the first.
         firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
         shared = members.join(firsts, "bucket")
         small = shared.where(F.col("n") <= SMALL_BUCKET)
+        large = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("first")))
         others = small.select("bucket", F.col("node").alias("b"))
         pairs = (
-            shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("first")))
-            .select(F.col("node").alias("a"), F.col("first").alias("b"))
+            large.select(F.col("node").alias("a"), F.col("first").alias("b"))
             .union(small.join(others, "bucket").where("node > b").select(F.col("node").alias("a"), "b"))
             .distinct()
         )
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-        pairs = checkpointed(pairs)
-        if not pairs.isEmpty():
-            found = checkpointed(_verified(known, pairs, least))
-            links = found if links is None else checkpointed(links.union(found))
-            component = checkpointed(connected_components(links.where("near").select("a", "b")))
-        elif links is None:
-            break
-        left = shared.where(F.col("n") > SMALL_BUCKET).select("node", "bucket")
-        named = left.join(component.withColumnRenamed("component", "c"), "node", "left").withColumn(
-            "c", F.coalesce("c", "node")
+        new = checkpointed(pairs.join(links, ["a", "b"], "left_anti"))
+        if not new.isEmpty():
+            links = checkpointed(links.union(_verified(known, new, least)))
+        # Texts unlike the first of a large bucket are dealt out anew: to stay together, they
+        # must also share one of their later sketches.
+        linked = links.where("near").select(F.col("a").alias("node"), F.col("b").alias("first"))
+        rest = large.join(linked, ["node", "first"], "left_anti").select("node", "bucket", "place")
+        later = sampled.select("node", F.col("place").alias("next"), "sketch")
+        members = checkpointed(
+            rest.join(later, "node")
+            .where("next > place")
+            .select("node", F.col("next").alias("place"), F.xxhash64("bucket", "sketch").alias("bucket"))
         )
-        if left.isEmpty():
+        if members.isEmpty():
             break
-        gone = named.groupBy("bucket").agg(F.min_by("c", "node").alias("gone"))
-        members = checkpointed(named.join(gone, "bucket").where("c != gone").select("node", "bucket"))
+    component = connected_components(links.where("near").select("a", "b"))
     classes = sketched.join(texts.select("digest", "node"), "digest").select("doc_id", "node").distinct()
-    if component is None:
-        return classes.select("doc_id", F.col("node").alias("class_id"), F.lit(0).cast("long").alias("links"))
     near = links.where("near")
     degree = near.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     return (
