@@ -20,6 +20,6 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     join, where adaptive execution splits skewed partitions.
     """
     stored = checkpointed(side)
-    if stored.limit(max_rows + 1).count() <= max_rows:
+    if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

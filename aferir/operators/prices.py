@@ -23,8 +23,13 @@ from aferir.operators.quantiles import exact_quantiles
 EXACT_PRICE = "decimal(28,9)"
 
 
+LARGEST_PRICE = 1e18
+
+
 def exact_price(name: str = "valor_venda") -> Column:
-    return F.col(name).cast(EXACT_PRICE)
+    """The price as a decimal; one beyond the type's range counts as its largest price."""
+    inside = F.greatest(F.lit(-LARGEST_PRICE), F.least(F.col(name), F.lit(LARGEST_PRICE)))
+    return F.when(F.col(name).isNotNull(), inside).cast(EXACT_PRICE)
 
 
 def exact_mean(name: str = "valor_venda") -> Column:
@@ -148,7 +153,7 @@ def ethanol_gasoline_ratio(clean: DataFrame) -> DataFrame:
             F.avg(F.when(is_g, F.col("valor_venda"))).alias("gasoline_avg"),
         )
         .where((F.col("ethanol_rows") > 0) & (F.col("gasoline_rows") > 0))
-        .withColumn("ratio", F.col("ethanol_avg") / F.col("gasoline_avg"))
+        .withColumn("ratio", F.try_divide("ethanol_avg", "gasoline_avg"))
     )
 
 
@@ -228,7 +233,7 @@ def half_year_change(clean: DataFrame) -> DataFrame:
         "rows",
         "avg_price",
         "prev_avg_price",
-        (100 * (F.col("avg_price") - F.col("prev_avg_price")) / F.col("prev_avg_price")).alias(
+        F.try_divide(100 * (F.col("avg_price") - F.col("prev_avg_price")), F.col("prev_avg_price")).alias(
             "change_pct"
         ),
     )
@@ -248,7 +253,7 @@ def monthly_index(clean: DataFrame) -> DataFrame:
         "rows",
         "avg_price",
         F.min("month").over(fuel).alias("base_month"),
-        (100 * F.col("avg_price") / F.min_by("avg_price", "month").over(fuel)).alias(
+        F.try_divide(100 * F.col("avg_price"), F.min_by("avg_price", "month").over(fuel)).alias(
             "price_index"
         ),
     )
@@ -400,7 +405,7 @@ def purchase_margin(clean_with_purchase: DataFrame) -> DataFrame:
         F.col("__sale").cast("double").alias("avg_sale"),
         F.col("__purchase").cast("double").alias("avg_purchase"),
         F.col("__margin").cast("double").alias("avg_margin"),
-        (100 * F.col("__margin").cast("double") / F.col("__purchase").cast("double")).alias(
+        F.try_divide(100 * F.col("__margin").cast("double"), F.col("__purchase").cast("double")).alias(
             "margin_pct"
         ),
     )
@@ -429,7 +434,7 @@ def price_position(clean: DataFrame) -> DataFrame:
         F.col("__mean").cast("double").alias("avg_price"),
         F.col("__median").cast("double").alias("city_median"),
         (F.col("__mean").cast("double") - F.col("__median").cast("double")).alias("diff"),
-        (F.col("__mean").cast("double") / F.col("__median").cast("double")).alias("ratio"),
+        F.try_divide(F.col("__mean").cast("double"), F.col("__median").cast("double")).alias("ratio"),
     )
 
 
@@ -511,7 +516,7 @@ def brand_premium(clean: DataFrame) -> DataFrame:
         mean.alias("avg_price"),
         base.alias("unbranded_avg"),
         (mean - base).alias("premium"),
-        (100 * (mean - base) / base).alias("premium_pct"),
+        F.try_divide(100 * (mean - base), base).alias("premium_pct"),
     )
 
 

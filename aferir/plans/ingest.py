@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aferir.columns import STACKED_COLUMNS
 from aferir.operators.columns import tag_period_from_path
 from aferir.session import read_table, run_dir
 from aferir.sources import archives as arc
@@ -96,6 +97,15 @@ def ingest_periods(
     return result.rows
 
 
+def scan_fail_fast(
+    spark: SparkSession, data_dir: str, start_year: int = DEFAULT_START, end_year: int = 2022
+) -> DataFrame:
+    """Ingest the range strictly: a file that does not load stops the run, after a report of
+    every file is written, so a partial dataset is never taken for a complete one."""
+    rows = ingest_periods(spark, data_dir, start_year, end_year, on_error="raise")
+    return rows.select(*STACKED_COLUMNS)
+
+
 def tag_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged records of every loaded archive with the period tags of their file
     taken from its name (``...-YYYY-0S...``), against the listed tags."""

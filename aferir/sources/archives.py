@@ -93,7 +93,7 @@ def summary(staged: DataFrame) -> tuple[int, int, list[str]]:
     row = file_statuses(staged).agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(loaded).alias("loaded"),
-        F.array_distinct(F.flatten(F.collect_list(F.when(loaded, F.col("header"))))).alias("names"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(loaded, F.col("header"))))).alias("names"),
     ).first()
     seen = set(row["names"] or [])
     names = list(SOURCE_COLUMNS) + sorted(seen - set(SOURCE_COLUMNS))
@@ -107,10 +107,17 @@ def header_names(staged: DataFrame) -> list[str]:
 
 def stack_records(records: DataFrame, names: list[str]) -> DataFrame:
     """Turn staged records into columns aligned by header name (union by name):
-    one string column per name, stored under its plain name, null where a file
-    lacks the column; then the period tags of the file."""
+    one string column per stored name, null where a file lacks the column; then the
+    period tags of the file. Spellings that share a stored name (``Municipio`` and
+    ``Município``) fill one column."""
+    spellings: dict[str, list[str]] = {}
+    for name in names:
+        spellings.setdefault(plain_name(name), []).append(name)
     return records.select(
-        *[F.col("fields").getItem(n).alias(plain_name(n)) for n in names],
+        *[
+            F.coalesce(*[F.col("fields").getItem(n) for n in same]).alias(stored)
+            for stored, same in spellings.items()
+        ],
         "ano_ref",
         "semestre_ref",
     )

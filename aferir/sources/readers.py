@@ -92,7 +92,7 @@ def open_member(content):
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         names = [i.filename for i in zf.infolist()]
-    except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+    except Exception:  # whatever is wrong with a file, it is reported and the rest loads
         return None, "not_zip", None, None
     if len(names) != 1:
         return len(names), "member_count", None, None
@@ -117,7 +117,7 @@ def archive_texts(batches):
                     status = "ok"
                 except UnicodeDecodeError:
                     status = "bad_encoding"
-                except (zipfile.BadZipFile, OSError, EOFError, NotImplementedError):
+                except Exception:  # corrupt, encrypted or cut short
                     status = "not_zip"
             out["uri"].append(uri)
             out["members"].append(members)
@@ -173,12 +173,30 @@ def _file_batch(uri, year, half, members, status, header, loaded, n_rows, error)
     )
 
 
+#: Stand in for characters that the CSV reader would act on. Both are non-characters,
+#: which text interchange does not use.
+LONE_CR = "\ufdd0"
+END = "\ufdd1"
+
+
 def _records(zf, name):
     """Records of the member as lists of fields: ';'-separated, double quotes with
-    doubled-quote escapes, quoted fields may hold ';' and line breaks."""
-    raw = zf.open(name)
-    text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="strict", newline="")
-    return csv.reader(text, delimiter=";", quotechar='"', doublequote=True, strict=False)
+    doubled-quote escapes, quoted fields may hold ';' and line breaks. Only LF and CRLF
+    end a record. A file that ends inside a quoted field is an error."""
+    text = io.TextIOWrapper(zf.open(name), encoding="utf-8-sig", errors="strict", newline="\n")
+
+    def lines():
+        for line in text:
+            body = line.removesuffix("\n").removesuffix("\r") if line.endswith("\n") else line
+            yield body.replace("\r", LONE_CR) + line[len(body) :] if "\r" in body else line
+        yield END  # lands in the last field if its quotes are still open
+
+    for record in csv.reader(lines(), delimiter=";", quotechar='"', doublequote=True, strict=False):
+        if record and record[-1].endswith(END):
+            if record == [END]:
+                return
+            raise csv.Error("the file ends inside a quoted field")
+        yield [field.replace(LONE_CR, "\r") if LONE_CR in field else field for field in record]
 
 
 def stage_archives(batches):
@@ -214,11 +232,11 @@ def stage_archives(batches):
                     pad = [None] * width
                     for record in reader:
                         size = len(record)
-                        if not size:
+                        if not size or error:  # a bad file is still read to its end: it may not be UTF-8
                             continue
                         if size > width:
                             error = f"record {n + 1} has {size} fields, header has {width}"
-                            break
+                            continue
                         n += 1
                         flat.extend(record)
                         if size < width:
@@ -229,10 +247,10 @@ def stage_archives(batches):
                             flat, first, pending = [], n + 1, 0
                 except UnicodeDecodeError as err:
                     status, header, error = "bad_encoding", None, f"not UTF-8: {err.reason}"
-                except (zipfile.BadZipFile, OSError, EOFError, NotImplementedError) as err:
-                    status, header, error = "not_zip", None, f"unreadable archive: {err}"
                 except csv.Error as err:
                     error = f"CSV error after record {n}: {err}"
+                except Exception as err:  # corrupt, encrypted or cut short
+                    status, header, error = "not_zip", None, f"unreadable archive: {err}"
                 if pending and status == "ok" and error is None:
                     yield _record_batch(uri, year, half, header, first, flat, pending)
             if error is None and status != "ok":

@@ -9,9 +9,11 @@ load runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from aferir.columns import CLEAN_COLUMNS
 from aferir.functions import month_start
@@ -19,7 +21,7 @@ from aferir.operators.clean import clean_prices, parse_survey_rows
 from aferir.operators.columns import missing_value, tag_period_from_path
 from aferir.plans.cleaning import CLEAN_ROWS_SQL
 from aferir.plans.loading import working_target
-from aferir.session import run_dir
+from aferir.session import checkpointed, run_dir
 from aferir.sinks import target as tgt
 from aferir.sinks.tables import ensure_table
 from aferir.sources import archives as arc
@@ -58,7 +60,12 @@ class AppendWithIds:
     """
 
     LEDGER = StructType(
-        [StructField("batch", LongType()), StructField("first_id", LongType()), StructField("n", LongType())]
+        [
+            StructField("batch", LongType()),
+            StructField("first_id", LongType()),
+            StructField("n", LongType()),
+            StructField("rows", StringType()),  # folder with the numbered rows
+        ]
     )
 
     def __init__(self, table: str, ledger: str):
@@ -69,28 +76,24 @@ class AppendWithIds:
         spark = batch.sparkSession
         ledger = spark.read.schema(self.LEDGER).parquet(self.ledger)
         entry = ledger.where(F.col("batch") == batch_id).first()
-        clean = clean_prices(batch, strict=False)
         if entry is None:
             last = tgt.max_id(spark, self.table)
-            rows = tgt.prepare_load(clean, last, stable=True)
-            n = rows.top_id - last
-            spark.createDataFrame([(batch_id, last + 1, n)], self.LEDGER).write.mode(
-                "append"
-            ).parquet(self.ledger)
+            load = tgt.prepare_load(clean_prices(batch, strict=False), last)
+            stored = f"{self.ledger}_rows/{uuid.uuid4().hex}"
+            load.rows.write.parquet(stored)
+            entry = (batch_id, last + 1, load.top_id - last, stored)
+            spark.createDataFrame([entry], self.LEDGER).write.mode("append").parquet(self.ledger)
         else:
-            first, n = entry["first_id"], entry["n"]
+            # A replay: the earlier attempt may have inserted all, some or none of the rows.
+            _, first, n, stored = entry
             spark.catalog.refreshTable(self.table)
-            done = (
-                spark.table(self.table)
-                .where(F.col("id").between(first, first + n - 1))
-                .limit(1)
-                .count()
-            )
-            if done or n == 0:
+            present = spark.table(self.table).where(F.col("id").between(first, first + n - 1)).select("id")
+            rows = checkpointed(spark.read.parquet(stored).join(present, "id", "left_anti"))
+            if rows.isEmpty():
                 return
-            rows = tgt.prepare_load(clean, first - 1, stable=True)
-        if n:
-            tgt.append(spark, self.table, rows)
+            load = tgt.Load(rows, first + n - 1)
+        if load.top_id >= entry[1]:
+            tgt.append(spark, self.table, load)
 
 
 def open_ledger(spark: SparkSession, table: str, ledger: str) -> AppendWithIds:

@@ -122,11 +122,9 @@ def test_typed_table_limits(spark):
 def test_target_rejects_before_appending(spark, sf01):
     name = loading.working_target(spark, sf01)
     n = tgt.target_rows(spark, name).count()
-    for stable in (False, True):
+    for bad in (("1", "SE", "SPX", 5.0), ("1", "SE", "SP", 2e7)):
         with pytest.raises(tgt.TargetRuleError):
-            tgt.prepare_load(_clean_rows(spark, [("1", "SE", "SPX", 5.0)]), 0, stable=stable)
-        with pytest.raises(tgt.TargetRuleError):
-            tgt.prepare_load(_clean_rows(spark, [("1", "SE", "SP", 2e7)]), 0, stable=stable)
+            tgt.prepare_load(_clean_rows(spark, [bad]), 0)
     assert tgt.target_rows(spark, name).count() == n
 
 

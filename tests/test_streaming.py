@@ -6,6 +6,8 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
+
 from aferir.plans import loading, profiling
 from aferir.session import read_table, run_dir
 from aferir.sinks import target as tgt
@@ -59,7 +61,7 @@ def test_clean_append_resumes_without_loss_or_repeat(spark, sf01):
     assert Counter(r["id"] for r in rows).most_common(1)[0][1] == 1
 
 
-def test_replayed_batch_is_appended_once(spark, sf01):
+def test_replayed_batch_is_appended_once(spark, sf01, monkeypatch):
     """A batch replayed after a failure is neither lost nor appended twice."""
     name = loading.working_target(spark, sf01)
     base = tgt.max_id(spark, name)
@@ -70,17 +72,22 @@ def test_replayed_batch_is_appended_once(spark, sf01):
     once = tgt.target_rows(spark, name).where(f"id > {base}").count()
     append(batch, 0)  # failure after the append, before the checkpoint commit
     assert tgt.target_rows(spark, name).where(f"id > {base}").count() == once
-    # failure after the ledger entry, before the append: the replay appends
-    first = tgt.max_id(spark, name) + 1
-    spark.createDataFrame([(1, first, once)], jobs.AppendWithIds.LEDGER).write.mode(
-        "append"
-    ).parquet(ledger)
+
+    def fails(*_):
+        raise RuntimeError("stopped")
+
+    # failure after the ledger entry, when only some of the rows were inserted
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(jobs.tgt, "append", fails)
+        append(batch, 1)
+    stored = spark.read.parquet(ledger).where("batch = 1").first()["rows"]
+    part = spark.read.parquet(stored).where("id % 3 = 0")
+    tgt.append(spark, name, tgt.Load(part, base + 2 * once))
     append(batch, 1)
     ids = sorted(r["id"] for r in tgt.target_rows(spark, name).where(f"id > {base}").collect())
     assert ids == list(range(base + 1, base + 1 + 2 * once))
 
 
-
 def _landing(spark, sf01, order):
     """Survey rows landed as one file per year, in the given year order."""
     raw = read_table(spark, sf01, "survey_rows")
