@@ -10,13 +10,15 @@ All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aferir.operators.joins import broadcast_if_small
 from aferir.session import checkpointed
 
-LETTERS = "aehilnorstdu"  # counted in a line's id, three bits each
+LETTERS = "eaionrtslhducmpgfbwy"  # counted in each line, three bits each
 
 
 def segment_bounds(length: Column, number: int, segments: int) -> tuple[Column, Column]:
@@ -98,38 +100,50 @@ def _band(a: Column, b: Column, left: Column, right: Column, edits: int) -> Colu
     return F.call_function("shiftright", end, F.greatest(gap + edits, F.lit(0))).bitwiseAND(F.lit(1)) == 1
 
 
-def line_id(line: Column) -> Column:
-    """A line's hash, whose last bits count some of its letters (modulo 8 each)."""
-    counts, bits = F.lit(0).cast("long"), 3 * len(LETTERS)
+def letter_counts(line: Column) -> Column:
+    """Counts of some letters in a line, modulo 8 each, in one number."""
+    counts = F.lit(0).cast("long")
     for i, letter in enumerate(LETTERS):
         count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
         counts = counts.bitwiseOR(F.shiftleft((count % 8).cast("long"), 3 * i))
-    return F.shiftleft(F.shiftright(F.xxhash64(line), bits), bits).bitwiseOR(counts)
+    return counts
 
 
 def may_be_near(a: Column, b: Column, edits: int) -> Column:
-    """False if the letter counts in two line ids rule out so few edits: an edit changes one
+    """False if the letter counts of two lines rule out so few edits: an edit changes one
     count by one, or two of them."""
-    total, fits = F.lit(0), F.lit(True)
+    total = F.lit(0)
     for i in range(len(LETTERS)):
-        counts = [F.shiftright(line, 3 * i).bitwiseAND(F.lit(7)) for line in (a, b)]
-        gap = F.abs(counts[0] - counts[1])
-        gap = F.least(gap, 8 - gap)
-        total, fits = total + gap, fits & (gap <= edits)
-    return fits & (total <= 2 * edits)
+        gap = F.abs(F.shiftright(a, 3 * i).bitwiseAND(F.lit(7)) - F.shiftright(b, 3 * i).bitwiseAND(F.lit(7)))
+        total = total + F.least(gap, 8 - gap)
+    return total <= 2 * edits
 
 
-def near_line_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of distinct lines (columns ``line``, ``id``) that share a
-    segment; every pair within ``edits`` edits is among them. ``id`` is the ``line_id``."""
-    length = F.char_length("line")
+def _keyed(lines: DataFrame, keys: Callable[[Column, Column, int], list[Column]], edits: int, *carried: str | Column) -> DataFrame:
+    sized = lines.withColumn("length", F.char_length("line"))
+    rows = sized.select(*carried, F.explode(F.array(*keys(F.col("line"), F.col("length"), edits))).alias("key"))
+    return rows.where("key is not null")
 
-    def keyed(keys: list[Column], name: str) -> DataFrame:
-        rows = lines.select(F.col("id").alias(name), F.explode(F.array(*keys)).alias("key"))
-        return rows.where("key is not null")
 
-    index, probes = keyed(index_keys(F.col("line"), length, edits), "a"), keyed(probe_keys(F.col("line"), length, edits), "b")
-    pairs = index.join(probes, "key").where((F.col("a") != F.col("b")) & may_be_near(F.col("a"), F.col("b"), edits))
+def lines_sharing_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """The distinct lines (columns ``line``, ``id``) that share a segment with another line.
+
+    Only hashes are shuffled to find them, and most lines of a corpus end here.
+    """
+    # The keys of a line's own segments are among those it probes.
+    shared = _keyed(lines, probe_keys, edits, "id").groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    shared = broadcast_if_small(shared.where("a != b").select("key"))
+    return _keyed(lines, probe_keys, edits, "id", "line").join(shared, "key", "left_semi").select("id", "line").distinct()
+
+
+def near_line_pairs(lines: DataFrame, edits: int) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of distinct lines (columns ``line``, ``id``) that share a
+    segment; every pair within ``edits`` edits is among them."""
+    counted = lines.withColumn("letters", letter_counts(F.col("line")))
+    index = _keyed(counted, index_keys, edits, F.col("id").alias("a"), F.col("letters").alias("a_letters"))
+    probes = _keyed(counted, probe_keys, edits, F.col("id").alias("b"), F.col("letters").alias("b_letters"))
+    near = (F.col("a") != F.col("b")) & may_be_near(F.col("a_letters"), F.col("b_letters"), edits)
+    pairs = index.join(probes, "key").where(near)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -145,16 +159,18 @@ def drop_repeated_lines(
     ``doc_id`` count as one document; rows with a null id are left as they are.
     """
     split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = split.where(F.trim("line") != "").withColumn("id", line_id(F.col("line")))
+    lines = split.where(F.trim("line") != "").withColumn("id", F.xxhash64("line"))
     lines = lines.withColumn("check", F.hash("line"))  # equal lines agree in 64 + 32 bits
     same = ["id", "check"]
     seen = checkpointed(lines.select(*same, "doc_id", "place"))
     at = F.struct("doc_id", "place")
     firsts = seen.groupBy(*same).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    long_lines = lines.where(F.char_length("line") >= near_chars).select("id", "line").distinct()
-    pairs = checkpointed(near_line_pairs(long_lines, edits))
+    long_lines = lines.where(F.char_length("line") >= near_chars)
+    alike = checkpointed(lines_sharing_segments(long_lines, edits))
+    pairs = checkpointed(near_line_pairs(alike, edits))
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = checkpointed(lines.select(*same, "line").join(wanted, "id", "left_semi").distinct().join(firsts, same))
+    texts = alike.join(wanted, "id", "left_semi").withColumn("check", F.hash("line"))
+    texts = checkpointed(texts.join(firsts, same))
     sides = [
         texts.select(F.col("id").alias(n), F.struct("first", "id", "check", "line").alias(f"{n}_line")) for n in "ab"
     ]

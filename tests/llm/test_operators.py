@@ -124,9 +124,9 @@ def test_edit_distance_and_candidates_are_complete(spark):
     lines = {"".join(chance.choice("aebné") for _ in range(chance.randint(6, 10))) for _ in range(150)}
     lines |= {line[:3] + line[4:] for line in list(lines)[:40]}
     table = spark.createDataFrame([(line,) for line in sorted(lines)], "line string")
-    table = table.withColumn("id", line_dedup.line_id(F.col("line")))
+    table = table.withColumn("id", F.xxhash64("line"))
     names = {row["line"]: row["id"] for row in table.collect()}
-    found = {frozenset(row) for row in line_dedup.near_line_pairs(table, 2).collect()}
+    found = {frozenset(row) for row in line_dedup.near_line_pairs(line_dedup.lines_sharing_segments(table, 2), 2).collect()}
     pairs = [(a, b) for a in sorted(lines) for b in sorted(lines) if a < b]
     near = {(a, b) for a, b in pairs if _edits(a, b) <= 2}
     assert near and all(frozenset((names[a], names[b])) in found for a, b in near)
