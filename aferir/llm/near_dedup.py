@@ -3,7 +3,8 @@
 A text is the sequence of its five-word shingles, repeats told apart by their number. Each
 sketch takes the few shingles with the smallest hash values and keeps them in text order, so
 two texts share a sketch about as often as they share shingles in the same order. Texts with
-a common sketch are compared with the smallest text of that bucket by a banded alignment.
+a common sketch form a bucket. In a small bucket all texts are compared, in a larger one all
+with its most typical text, by a banded alignment.
 """
 
 from __future__ import annotations
@@ -148,12 +149,13 @@ def _compared(least: float):
             mine, my_ends = text_bytes(batch.column("text"))
             theirs, their_ends = text_bytes(batch.column("other_text"))
             last, other, near = None, None, []
-            others = batch.column("b").to_pylist()
-            for i, name in enumerate(others):
+            for i, name in enumerate(batch.column("b").to_pylist()):
                 if name != last:
                     last, other = name, numbered(shingles(theirs[their_ends[i] : their_ends[i + 1]]))
                 values = numbered(shingles(mine[my_ends[i] : my_ends[i + 1]]))
-                near.append(alignment_similarity(values, other, least) > 0)
+                shared = len(np.intersect1d(values, other, assume_unique=True))
+                enough = shared >= least * (len(values) + len(other) - shared) - 1e-9  # in any order
+                near.append(enough and alignment_similarity(values, other, least) > 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(near, pa.bool_())], ["a", "b", "near"]
             )
@@ -181,39 +183,30 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = checkpointed(
         sketched.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("sketches").alias("sketches"))
     )
-    sampled = texts.select("node", F.posexplode("sketches").alias("place", "sketch"))
-    members = checkpointed(sampled.withColumnRenamed("sketch", "bucket"))
+    members = texts.select("node", F.explode("sketches").alias("bucket"))
     links = spark.createDataFrame([], "a long, b long, near boolean")
     while True:
-        # In a small bucket all texts are compared, in a larger one all with the first.
-        firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-        shared = members.join(firsts, "bucket")
-        small = shared.where(F.col("n") <= SMALL_BUCKET)
-        large = shared.where((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("first")))
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        shared = checkpointed(members.join(sizes, "bucket"))
+        if shared.isEmpty():
+            break
+        small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
         others = small.select("bucket", F.col("node").alias("b"))
+        led = checkpointed(_with_leaders(large))
         pairs = (
-            large.select(F.col("node").alias("a"), F.col("first").alias("b"))
+            led.select(F.col("node").alias("a"), F.col("leader").alias("b"))
             .union(small.join(others, "bucket").where("node > b").select(F.col("node").alias("a"), "b"))
             .distinct()
         )
         new = checkpointed(pairs.join(links, ["a", "b"], "left_anti"))
-        if not new.isEmpty():
-            links = checkpointed(links.union(_verified(known, new, least)))
-        # Texts unlike the first of a large bucket are dealt out anew: to stay together, they
-        # must also share one of their later sketches.
-        linked = links.where("near").select(F.col("a").alias("node"), F.col("b").alias("first"))
-        rest = large.join(linked, ["node", "first"], "left_anti").select("node", "bucket", "place")
-        later = sampled.select("node", F.col("place").alias("next"), "sketch")
-        members = checkpointed(
-            rest.join(later, "node")
-            .where("next > place")
-            .select("node", F.col("next").alias("place"), F.xxhash64("bucket", "sketch").alias("bucket"))
-        )
-        if members.isEmpty():
-            break
-    component = connected_components(links.where("near").select("a", "b"))
+        links = checkpointed(links.union(_verified(known, new, least)))
+        # Texts unlike the leader go on without it, as long as leaders find near texts.
+        judged = led.join(links.toDF("node", "leader", "near"), ["node", "leader"])
+        fruitful = judged.where("near").select("bucket").distinct()
+        members = judged.where("not near").join(fruitful, "bucket", "left_semi").select("node", "bucket")
+    near = links.where("near").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    component = connected_components(near)
     classes = sketched.join(texts.select("digest", "node"), "digest").select("doc_id", "node").distinct()
-    near = links.where("near")
     degree = near.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     return (
         classes.join(component, "node", "left")
@@ -226,13 +219,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
 
 
+def _with_leaders(shared: DataFrame) -> DataFrame:
+    """Each text of a bucket (``node``, ``bucket``, ``n``) but its ``leader``: the text that
+    shares its buckets with the most others, as the original of many edited copies does."""
+    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    order = F.struct("weight", -F.col("node"))
+    leaders = shared.join(weight, "node").groupBy("bucket").agg(F.max_by("node", order).alias("leader"))
+    return shared.join(leaders, "bucket").where("node != leader").select("node", "bucket", "leader")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """Fetch both texts of each pair and compare them: ``a``, ``b``, ``near``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
     texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    mine = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a")
     theirs = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text"))
-    return mine.join(theirs, "b").select("a", "b", "text", "other_text").mapInArrow(
-        _compared(least), "a long, b long, near boolean"
-    )
+    # Many pairs may have the same b. The comparisons are dealt out by a, over all tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.join(theirs, "b").repartition(tasks, "a").join(texts.withColumnRenamed("doc_id", "a"), "a")
+    return both.select("a", "b", "text", "other_text").mapInArrow(_compared(least), "a long, b long, near boolean")
