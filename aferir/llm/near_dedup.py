@@ -169,7 +169,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Input: ``doc_id`` (integer) and ``text``; other columns are ignored. Equal texts are in
     one class. Different texts are linked if the similarity of their shingle sequences is
-    ``least`` or more; classes are the connected components. Null counts as empty; texts
+    ``least`` or more; classes are the connected components. In groups of very many copies, a
+    text that is near to edited copies only, not to a typical one, can stay outside the class,
+    and ``links`` counts the compared pairs alone. Null counts as empty; texts
     without words are near equal texts only. Rows with a null id are left out; repeated ids
     give one row.
     """
