@@ -3,8 +3,8 @@
 A text is the sequence of its five-word shingles, repeats told apart by their number. Each
 sketch takes the few shingles with the smallest hash values and keeps them in text order, so
 two texts share a sketch about as often as they share shingles in the same order. Texts with
-a common sketch form a bucket. In a small bucket all texts are compared, in a larger one all
-with its most typical text, by a banded alignment.
+a common sketch form a bucket, and all pairs of a bucket are compared. Small buckets are
+turned into pairs, larger ones into pairs of blocks that are compared as a whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from aferir.session import checkpointed
 WORDS = 5
 SKETCHES = 16
 SAMPLED = 4
-SMALL_BUCKET = 8  # texts up to which all pairs of a bucket are compared
+SMALL_BUCKET = 8  # texts up to which the pairs of a bucket become rows
+BLOCK_BYTES = 8 << 20  # text in one block of a larger bucket, about
 _RANDOM = np.random.default_rng(5)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = _RANDOM.integers(1, 2**63, WORDS + SKETCHES + SAMPLED, dtype=np.uint64) | np.uint64(1)
@@ -138,8 +139,9 @@ def _sketched(batches):
                     batch.column("doc_id").slice(first, last - first),
                     batch.column("digest").slice(first, last - first),
                     pa.array(rows, pa.list_(pa.int64())),
+                    pa.array(np.diff(offsets[first : last + 1])),
                 ],
-                ["doc_id", "digest", "sketches"],
+                ["doc_id", "digest", "sketches", "size"],
             )
 
 
@@ -163,53 +165,106 @@ def _compared(least: float):
     return compared
 
 
+def near_in_blocks(
+    values: list[np.ndarray], met: list[np.ndarray], blocks: np.ndarray, within: bool, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare all texts of a block (``within``) or of two blocks with each other, except
+    pairs that have a number in ``met`` in common.
+
+    Returns, for each text, the place of one text of its class and the number of its links.
+    """
+    sizes = np.array([len(v) for v in values])
+    ends = np.cumsum(sizes)
+    _, codes = np.unique(np.concatenate(values), return_inverse=True)
+    met_sizes = np.array([len(m) for m in met])
+    met_ends = np.cumsum(met_sizes)
+    _, met_codes = np.unique(np.concatenate(met), return_inverse=True)
+    met_by = np.repeat(np.arange(len(met)), met_sizes)
+    place, known = np.zeros(len(codes) + 1, np.int64), np.zeros(len(met_codes) + 1, bool)
+    classes, links = np.arange(len(values)), np.zeros(len(values), np.int64)
+    for i, size in enumerate(sizes.tolist()):
+        wanted = (sizes >= least * size - 1e-9) & (least * sizes <= size + 1e-9)
+        wanted &= blocks == blocks[i] if within else blocks > blocks[i]
+        if within:
+            wanted[: i + 1] = False
+        mine = met_codes[met_ends[i] - met_sizes[i] : met_ends[i]]
+        known[mine] = True
+        wanted[met_by[known[met_codes]]] = False
+        known[mine] = False
+        others = np.flatnonzero(wanted)
+        if not len(others):
+            continue
+        mine = codes[ends[i] - size : ends[i]]
+        place[mine] = np.arange(1, size + 1)
+        at = place[codes[np.repeat(wanted, sizes)]]  # where this text has the others' shingles
+        place[mine] = 0
+        of = np.repeat(np.arange(len(others)), sizes[others])[at > 0]
+        at = at[at > 0]
+        shared = np.bincount(of, minlength=len(others))
+        near = shared >= least * (size + sizes[others] - shared) - 1e-9  # in any order
+        # Shared shingles that have the same order in both texts are the best alignment.
+        turned = np.unique(of[1:][(at[1:] < at[:-1]) & (of[1:] == of[:-1])])
+        for k in turned[near[turned]].tolist():
+            near[k] = alignment_similarity(values[i], values[others[k]], least) > 0
+        others = others[near]
+        if len(others):
+            links[i] += len(others)
+            links[others] += 1
+            joined = np.unique(np.append(classes[others], classes[i]))
+            if len(joined) > 1:
+                classes[np.isin(classes, joined)] = joined[0]
+    return classes, links
+
+
+def _blocks_compared(least: float):
+    def compared(table: pa.Table) -> pa.Table:
+        data, ends = text_bytes(table.column("text"))
+        values = [numbered(shingles(data[a:b])) for a, b in zip(ends, ends[1:])]
+        met = [np.array(m, np.int64) for m in table.column("met").to_pylist()]
+        within = table.column("low")[0] == table.column("high")[0]
+        classes, links = near_in_blocks(values, met, table.column("block").to_numpy(), within, least)
+        nodes = table.column("node").to_numpy()
+        found = links > 0
+        return pa.table({"a": nodes[found], "b": nodes[classes[found]], "links": links[found]})
+
+    return compared
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class)
     and ``links`` (verified links between its text and other texts).
 
     Input: ``doc_id`` (integer) and ``text``; other columns are ignored. Equal texts are in
-    one class. Different texts are linked if the similarity of their shingle sequences is
-    ``least`` or more; classes are the connected components. In groups of very many copies, a
-    text that is near to edited copies only, not to a typical one, can stay outside the class,
-    and ``links`` counts the compared pairs alone. Null counts as empty; texts
-    without words are near equal texts only. Rows with a null id are left out; repeated ids
-    give one row.
+    one class. Different texts are linked if they share a sketch and the similarity of their
+    shingle sequences is ``least`` or more; classes are the connected components. Null counts
+    as empty; texts without words are near equal texts only. Rows with a null id are left out;
+    repeated ids give one row.
     """
-    spark, known = docs.sparkSession, docs.where("doc_id is not null")
+    known = docs.where("doc_id is not null")
     text = F.coalesce("text", F.lit(""))
     rows = known.select("doc_id", "text", F.md5(text.cast("binary")).alias("digest"))
     sketched = checkpointed(
-        rows.mapInArrow(_sketched, "doc_id long, digest string, sketches array<long>")
+        rows.mapInArrow(_sketched, "doc_id long, digest string, sketches array<long>, size long")
     )
     # One node per distinct text, named by the first document that has it.
     texts = checkpointed(
-        sketched.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("sketches").alias("sketches"))
-    )
-    members = texts.select("node", F.explode("sketches").alias("bucket"))
-    links = spark.createDataFrame([], "a long, b long, near boolean")
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        shared = checkpointed(members.join(sizes, "bucket"))
-        if shared.isEmpty():
-            break
-        small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
-        others = small.select("bucket", F.col("node").alias("b"))
-        led = checkpointed(_with_leaders(large))
-        pairs = (
-            led.select(F.col("node").alias("a"), F.col("leader").alias("b"))
-            .union(small.join(others, "bucket").where("node > b").select(F.col("node").alias("a"), "b"))
-            .distinct()
+        sketched.groupBy("digest").agg(
+            F.min("doc_id").alias("node"), F.first("sketches").alias("sketches"), F.first("size").alias("size")
         )
-        new = checkpointed(pairs.join(links, ["a", "b"], "left_anti"))
-        links = checkpointed(links.union(_verified(known, new, least)))
-        # Texts unlike the leader go on without it, as long as leaders find near texts.
-        judged = led.join(links.toDF("node", "leader", "near"), ["node", "leader"])
-        fruitful = judged.where("near").select("bucket").distinct()
-        members = judged.where("not near").join(fruitful, "bucket", "left_semi").select("node", "bucket")
-    near = links.where("near").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    component = connected_components(near)
+    )
+    members = texts.select("node", "size", F.explode("sketches").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1")
+    shared = checkpointed(members.drop("size").join(sizes, "bucket"))
+    small = shared.where(F.col("n") <= SMALL_BUCKET)
+    others = small.select("bucket", F.col("node").alias("b"))
+    pairs = small.join(others, "bucket").where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    near = _verified(known, checkpointed(pairs), least).where("near").select("a", "b", F.lit(1).cast("long").alias("links"))
+    both = near.union(near.select("b", "a", "links"))
+    # For each text, a text of its class and the number of links found with it.
+    linked = checkpointed(both.union(_large_buckets_compared(known, shared, least)))
+    component = connected_components(linked.select("a", "b"))
     classes = sketched.join(texts.select("digest", "node"), "digest").select("doc_id", "node").distinct()
-    degree = near.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    degree = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     return (
         classes.join(component, "node", "left")
         .join(degree, "node", "left")
@@ -221,20 +276,35 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     )
 
 
-def _with_leaders(shared: DataFrame) -> DataFrame:
-    """Each text of a bucket (``node``, ``bucket``, ``n``) but its ``leader``: the text that
-    shares its buckets with the most others, as the original of many edited copies does."""
-    weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
-    order = F.struct("weight", -F.col("node"))
-    leaders = shared.join(weight, "node").groupBy("bucket").agg(F.max_by("node", order).alias("leader"))
-    return shared.join(leaders, "bucket").where("node != leader").select("node", "bucket", "leader")
+def _large_buckets_compared(docs: DataFrame, shared: DataFrame, least: float) -> DataFrame:
+    """Compare all pairs of the larger buckets: ``a``, ``b`` (a text of its class), ``links``.
+
+    A bucket is dealt out into blocks, and every two blocks meet in one group. Texts that
+    share several buckets are compared in the smallest one only.
+    """
+    bucket = F.struct("n", "bucket", "bytes")
+    every = shared.groupBy("node").agg(F.collect_list(bucket).alias("every"))
+    large = every.select("node", "every", F.explode(F.filter("every", lambda x: x["n"] > SMALL_BUCKET)).alias("at"))
+    met = F.transform(F.filter("every", lambda x: x < F.col("at")), lambda x: x["bucket"])
+    blocks = F.ceil(F.greatest(F.sqrt(F.col("at.n") / 64), F.col("at.bytes") / BLOCK_BYTES))
+    placed = large.select("node", "at.bucket", met.alias("met"), blocks.alias("blocks"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = checkpointed(placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    rows = dealt.select("node", "bucket", "met", "block", low, high)
+    rows = rows.join(_texts_of(docs, dealt.select("node")).withColumnRenamed("doc_id", "node"), "node")
+    return rows.groupBy("bucket", "low", "high").applyInArrow(_blocks_compared(least), "a long, b long, links long")
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in the only column of ``ids``."""
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(ids.toDF("doc_id").distinct()), "doc_id", "left_semi")
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """Fetch both texts of each pair and compare them: ``a``, ``b``, ``near``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
-    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b"))))
     theirs = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text"))
     # Many pairs may have the same b. The comparisons are dealt out by a, over all tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

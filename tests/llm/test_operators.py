@@ -1,6 +1,7 @@
 """The corpus operators on small texts made up for the tests, with odd rows, against
 brute-force versions."""
 
+import itertools
 import os
 import random
 from collections import defaultdict
@@ -146,6 +147,34 @@ def test_near_copies_form_classes_and_others_stay_alone(spark):
     assert all(classes[i] == i for i in range(100, 105))
 
 
+def _classes_by_brute_force(texts):
+    """Components of all pairs that share a sketch and are near, and each text's near texts."""
+    values = [near_dedup.numbered(near_dedup.shingles(np.frombuffer(t.encode(), np.uint8))) for t in texts]
+    sketches = [set(near_dedup.sketches(v).tolist()) for v in values]
+    classes, links = list(range(len(texts))), [0] * len(texts)
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if sketches[i] & sketches[j] and near_dedup.alignment_similarity(values[i], values[j], 0.8):
+            links[i], links[j] = links[i] + 1, links[j] + 1
+            low, high = sorted((classes[i], classes[j]))
+            classes = [low if c == high else c for c in classes]
+    return {i: (classes[i], links[i]) for i in range(len(texts))}
+
+
+def _found_classes(spark, texts):
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return {row["doc_id"]: (row["class_id"], row["links"]) for row in found.collect()}
+
+
+def test_edited_copies_of_an_absent_text_are_all_compared(spark):
+    chance = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(250):
+        edited = set(chance.sample(range(300), chance.randint(4, 9)))
+        texts.append(" ".join(f"x{chance.random()}" if i in edited else word for i, word in enumerate(base)))
+    assert _found_classes(spark, texts) == _classes_by_brute_force(texts)
+
+
 def test_alignment_agrees_with_a_full_table():
     chance = np.random.default_rng(1)
     for _ in range(200):
