@@ -175,6 +175,17 @@ def test_edited_copies_of_an_absent_text_are_all_compared(spark):
     assert _found_classes(spark, texts) == _classes_by_brute_force(texts)
 
 
+def test_near_texts_on_a_common_template_are_found(spark):
+    chance = random.Random(8)
+    template = [f"w{i}" for i in range(255)]
+    texts = []
+    for pair in range(150):
+        words = template + [f"x{pair}.{i}" for i in range(45)]
+        edited = set(chance.sample(range(300), 6))
+        texts += [" ".join(words), " ".join(f"y{pair}.{i}" if i in edited else word for i, word in enumerate(words))]
+    assert _found_classes(spark, texts) == _classes_by_brute_force(texts)
+
+
 def test_alignment_agrees_with_a_full_table():
     chance = np.random.default_rng(1)
     for _ in range(200):
