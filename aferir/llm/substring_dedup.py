@@ -331,8 +331,8 @@ def remove_repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
     Input: ``doc_id`` (integer) and ``text``. Returns, for every row, the columns named in
     ``keep`` and ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
-    remaining UTF-8 bytes; a cut may fall inside a character). Null counts as empty; texts
-    under 50 bytes stay whole. Rows with a null id are left out; rows that share an id do not
+    remaining UTF-8 bytes; a cut may fall inside a character). Null counts as empty; texts under 50 bytes stay
+    whole. Rows with a null id stay whole and remove nothing; rows that share an id do not
     remove each other's text.
     """
     spark = docs.sparkSession
@@ -356,4 +356,14 @@ def remove_repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     for name in keep:
         schema = schema.add(docs.schema[name])
-    return _returned(informed, known, "known").mapInArrow(_cut(parts), schema)
+    cut = _returned(informed, known, "known").mapInArrow(_cut(parts), schema)
+    text, none = F.coalesce("text", F.lit("")).cast("binary"), F.lit(0).cast("long")
+    unnamed = docs.where("doc_id is null").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        none.alias("n_removed"),
+        none.alias("n_spans"),
+        text.alias("kept"),
+        *keep,
+    )
+    return cut.union(unnamed)

@@ -200,6 +200,14 @@ def test_alignment_agrees_with_a_full_table():
         assert near_dedup.alignment_similarity(a, b, 0.6) == pytest.approx(exact if exact >= 0.6 else 0)
 
 
+def test_documents_without_an_id_stay_whole(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, passage), (None, passage), (None, None)], "doc_id long, text string")
+    rows = substring_dedup.remove_repeated_spans(docs).collect()
+    found = sorted((row["doc_id"] or 0, row["n_bytes"], row["n_removed"], bytes(row["kept"]).decode()) for row in rows)
+    assert found == [(0, 0, 0, ""), (0, len(passage), 0, passage), (1, len(passage), 0, passage)]
+
+
 def test_classifiers_learn_misspelt_words_and_stutter(spark):
     chance = random.Random(5)
     plain = [" ".join(f"{chance.choice('bdfgklm')}{chance.choice('aeiou')}{chance.choice('nrst')}" for _ in range(60)) for _ in range(300)]
