@@ -270,7 +270,16 @@ def _known_earlier(table: pa.Table) -> pa.Table:
     return _answer(table, sizes, of_span[where] < np.repeat(first, many))
 
 
-def _cut(parts: int):
+def _whole_characters(gone: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Extend the removed bytes to all bytes of the UTF-8 characters they belong to."""
+    begins = (data & 0xC0) != 0x80
+    begins[ends[ends < len(data)]] = True
+    begins[:1] = True
+    first = np.flatnonzero(begins)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data)))) if len(first) else gone
+
+
+def _cut(parts: int, whole_characters: bool):
     def cut(batches):
         for batch in batches:
             for row in batch.to_pylist():
@@ -288,6 +297,8 @@ def _cut(parts: int):
                 begun[ranges(parse.start[taken], spans)[repeats] + SPAN] = 1
                 begun = np.cumsum(begun)
                 gone = begun[SPAN:] > begun[:-SPAN]
+                if whole_characters:
+                    gone = _whole_characters(gone, ends, data)
                 cut_texts = _without(ids, ends, data, gone)
                 rest = pa.ipc.open_stream(row["rest"]).read_next_batch()
                 yield pa.RecordBatch.from_arrays(
@@ -325,13 +336,16 @@ def _returned(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     return blocks.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "block", "left")
 
 
-def remove_repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, keep: tuple[str, ...] = (), whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a
     smaller ``doc_id``, judged on the texts as given.
 
     Input: ``doc_id`` (integer) and ``text``. Returns, for every row, the columns named in
     ``keep`` and ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
-    remaining UTF-8 bytes; a cut may fall inside a character). Null counts as empty; texts under 50 bytes stay
+    remaining UTF-8 bytes; a cut may fall inside a character, unless ``whole_characters`` lets
+    it take the rest of the character too). Null counts as empty; texts under 50 bytes stay
     whole. Rows with a null id stay whole and remove nothing; rows that share an id do not
     remove each other's text.
     """
@@ -356,7 +370,7 @@ def remove_repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     for name in keep:
         schema = schema.add(docs.schema[name])
-    cut = _returned(informed, known, "known").mapInArrow(_cut(parts), schema)
+    cut = _returned(informed, known, "known").mapInArrow(_cut(parts, whole_characters), schema)
     text, none = F.coalesce("text", F.lit("")).cast("binary"), F.lit(0).cast("long")
     unnamed = docs.where("doc_id is null").select(
         F.col("doc_id").cast("long").alias("doc_id"),

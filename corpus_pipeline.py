@@ -41,9 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long strings known from an earlier document; half characters at a cut go too."""
-    cut = substring_dedup.remove_repeated_spans(docs, keep=CARRIED)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return _documents(cut.withColumn("text", whole))
+    cut = substring_dedup.remove_repeated_spans(docs, keep=CARRIED, whole_characters=True)
+    return _documents(cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aferir.llm import byte_bpe, fingerprints, line_dedup, near_dedup, packing, quality_rules, sharding
 from aferir.llm import quality_classifier, substring_dedup, toxicity
 
@@ -208,6 +209,16 @@ def test_documents_without_an_id_stay_whole(spark):
     assert found == [(0, 0, 0, ""), (0, len(passage), 0, passage), (1, len(passage), 0, passage)]
 
 
+def test_only_characters_at_a_cut_are_dropped(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    # Made up for the test: U+FFFD as crawled, and letters that share their first byte.
+    texts = ["clean \ufffd text", f"{passage}\u00e9 one", f"\ufffd {passage}\u00e8 two"]
+    rows = [(i, text, "de", "web") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {row["doc_id"]: row["text"] for row in corpus_pipeline.drop_repeated_spans(spark, docs, "").collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "\ufffd  two"}
+
+
 def test_classifiers_learn_misspelt_words_and_stutter(spark):
     chance = random.Random(5)
     plain = [" ".join(f"{chance.choice('bdfgklm')}{chance.choice('aeiou')}{chance.choice('nrst')}" for _ in range(60)) for _ in range(300)]
