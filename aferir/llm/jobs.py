@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aferir.llm import byte_bpe, line_dedup, near_dedup, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
+from aferir.llm import byte_bpe, line_dedup, near_dedup, packing, quality_classifier, quality_rules, secret_scan
+from aferir.llm import sharding, substring_dedup, toxicity
 from aferir.llm.labelled import fold, labelled_sample
 from aferir.session import read_table
 
@@ -81,3 +82,19 @@ def documents_without_repeated_spans(spark: SparkSession, data_dir: str) -> Data
     """What is left of every document without long strings known from an earlier one."""
     cut = substring_dedup.remove_repeated_spans(read_table(spark, data_dir, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets: those that stand openly counted per kind and as a
+    digest of ``kind:start:end``, and all of them, wrapped ones too, as a list."""
+    found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+    openly = F.filter("secrets", lambda s: ~s["wrapped"])
+
+    def counted(kind):
+        return F.size(F.filter(openly, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed(openly).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, secret_scan.KINDS), digest, listed(F.col("secrets")).alias("spans"))
