@@ -22,6 +22,9 @@ SOURCE_COLUMNS = (
     "Bandeira",
 )
 
+# Further header names that some published files have.
+OPTIONAL_COLUMNS = ("Codigo Produto",)
+
 # Period tags added to every stacked row: year and half (1 or 2) of the source file.
 PERIOD_COLUMNS = ("ano_ref", "semestre_ref")
 
@@ -44,6 +47,9 @@ def plain_name(header: str) -> str:
 # Stacked survey rows as stored: plain names of the source columns plus the tags.
 STACKED_COLUMNS = tuple(plain_name(c) for c in SOURCE_COLUMNS) + PERIOD_COLUMNS
 
+# The columns of all published files as stored, without the tags.
+RECORD_COLUMNS = tuple(plain_name(c) for c in SOURCE_COLUMNS + OPTIONAL_COLUMNS)
+
 # The fourteen columns that cleaning keeps, as (stored name, clean name), in output order.
 CLEAN_FROM_STACKED = (
     ("revenda", "revenda"),

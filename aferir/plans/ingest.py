@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aferir.columns import STACKED_COLUMNS
+from aferir.columns import PERIOD_COLUMNS, RECORD_COLUMNS, STACKED_COLUMNS
 from aferir.operators.columns import tag_period_from_path
 from aferir.session import read_table, run_dir
 from aferir.sources import archives as arc
-from aferir.sources import ingest
+from aferir.sources import changes, ingest
 
 DEFAULT_START, DEFAULT_END = 2019, 2025
 
@@ -152,3 +152,45 @@ def publication_delay_by_period(spark: SparkSession, data_dir: str) -> DataFrame
     archives = read_table(spark, data_dir, "survey_archives")
     statuses = arc.file_statuses(arc.stage_archives(archives))
     return ingest.publication_delay(statuses, archives)
+
+
+def ingest_changed_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the files that are new, replaced or not yet ingested, by the published listings
+    and the log of earlier runs, into the dataset at ``path`` (default: a fresh one).
+
+    Returns the rows loaded by this run; every attempt is logged in the dataset.
+    """
+    files = changes.current_files(
+        read_table(spark, data_dir, "survey_archives"), read_table(spark, data_dir, "archive_updates")
+    )
+    log = read_table(spark, data_dir, "ingest_log")
+    done = changes.ingest_changed_files(files, log, path or run_dir(spark, "ingest_changed_files"))
+    return done.rows.select("uri", *PERIOD_COLUMNS, *RECORD_COLUMNS)
+
+
+def file_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the publisher withdrew from or added to files it published again."""
+    return changes.revised_records(
+        read_table(spark, data_dir, "survey_archives"), read_table(spark, data_dir, "archive_updates")
+    )
+
+
+def ingest_url_template(
+    spark: SparkSession,
+    listing: DataFrame,
+    template: str,
+    start_year: int = DEFAULT_START,
+    end_year: int = DEFAULT_END,
+    on_error: str = "skip",
+    path: str | None = None,
+) -> DataFrame:
+    """Ingest every listed file of a year range from its place in an address template.
+
+    ``listing`` names the files (``uri`` ending in ``-l<lot>.zip``, ``ano_ref``,
+    ``semestre_ref``); ``template`` holds ``{ano}``, ``{semestre}`` and ``{lote}``.
+    """
+    lots = listing.where(ingest.in_range(start_year, end_year)).select(
+        *PERIOD_COLUMNS, F.regexp_extract("uri", r"-l([^/]*)\.zip$", 1).alias("lote")
+    )
+    done = ingest.ingest_template(template, lots, path or run_dir(spark, "ingest_url_template"), on_error)
+    return done.rows.select(*RECORD_COLUMNS, *PERIOD_COLUMNS)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aferir.columns import SOURCE_COLUMNS, plain_name
+from aferir.columns import PERIOD_COLUMNS, SOURCE_COLUMNS, plain_name
 from aferir.operators.columns import tag_period_from_path
 from aferir.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from aferir.sources import readers
@@ -63,6 +65,21 @@ def stage_archives(archives: DataFrame) -> DataFrame:
     return checkpointed(staged)
 
 
+def stage_addresses(manifest: DataFrame, open_address: Callable = readers.open_uri) -> DataFrame:
+    """Fetch and parse every file of a manifest (``uri``, ``ano_ref``, ``semestre_ref``), one
+    task per file, and checkpoint the result: the rows of ``stage_archives``.
+
+    Each address is read once; no file passes through a table cell. ``open_address`` turns an
+    address into an open binary file.
+    """
+    files = manifest.select(
+        "uri",
+        F.col("ano_ref").cast("int").alias("ano_ref"),
+        F.col("semestre_ref").cast("int").alias("semestre_ref"),
+    )
+    return checkpointed(one_task_per_file(files).mapInArrow(readers.stage_addresses(open_address), STAGED_DDL))
+
+
 def file_statuses(staged: DataFrame) -> DataFrame:
     """The per-file rows of a staged parse."""
     return staged.where(F.col("kind") == "file").select(
@@ -105,10 +122,10 @@ def header_names(staged: DataFrame) -> list[str]:
     return summary(staged)[2]
 
 
-def stack_records(records: DataFrame, names: list[str]) -> DataFrame:
+def stack_records(records: DataFrame, names: list[str], tags: Sequence[str] = PERIOD_COLUMNS) -> DataFrame:
     """Turn staged records into columns aligned by header name (union by name):
     one string column per stored name, null where a file lacks the column; then the
-    period tags of the file. Spellings that share a stored name (``Municipio`` and
+    ``tags`` of the file, by default its period. Spellings that share a stored name (``Municipio`` and
     ``Município``) fill one column."""
     spellings: dict[str, list[str]] = {}
     for name in names:
@@ -118,8 +135,7 @@ def stack_records(records: DataFrame, names: list[str]) -> DataFrame:
             F.coalesce(*[F.col("fields").getItem(n) for n in same]).alias(stored)
             for stored, same in spellings.items()
         ],
-        "ano_ref",
-        "semestre_ref",
+        *tags,
     )
 
 

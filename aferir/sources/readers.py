@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import csv
 import io
+import shutil
 import sys
+import tempfile
 import urllib.request
 import zipfile
 
@@ -43,6 +45,7 @@ CSV_NULL_TOKENS = frozenset(
 )
 
 BATCH_ROWS = 8192
+SPOOL_BYTES = 64 << 20
 
 TEXT_SCHEMA = pa.schema(
     [
@@ -81,16 +84,16 @@ FETCH_SCHEMA = pa.schema(
 )
 
 
-def open_member(content):
-    """Classify archive bytes: (members, status, zip file, member name).
+def open_member(file):
+    """Classify an archive, an open file or None: (members, status, zip file, member name).
 
     status is the first that applies of 'missing', 'not_zip', 'member_count',
     else None (the single member still has to decode as UTF-8).
     """
-    if content is None:
+    if file is None:
         return None, "missing", None, None
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(file)
         names = [i.filename for i in zf.infolist()]
     except Exception:  # whatever is wrong with a file, it is reported and the rest loads
         return None, "not_zip", None, None
@@ -99,6 +102,10 @@ def open_member(content):
     return 1, None, zf, names[0]
 
 
+def _file(content):
+    return None if content is None else io.BytesIO(content)
+
+
 def archive_texts(batches):
     """(uri, content) -> (uri, members, status, text): the single CSV member decoded
     as UTF-8 with one leading byte-order mark removed, or why it cannot be read."""
@@ -107,7 +114,7 @@ def archive_texts(batches):
         contents = batch.column("content").to_pylist()
         out = {"uri": [], "members": [], "status": [], "text": []}
         for uri, content in zip(uris, contents):
-            members, status, zf, name = open_member(content)
+            members, status, zf, name = open_member(_file(content))
             text = None
             if status is None:
                 try:
@@ -199,6 +206,54 @@ def _records(zf, name):
         yield [field.replace(LONE_CR, "\r") if LONE_CR in field else field for field in record]
 
 
+def _staged(uri, year, half, file):
+    """Staged records of one archive, then its 'file' row (see ``stage_archives``)."""
+    members, status, zf, name = open_member(file)
+    header, n, error = None, 0, None
+    if status is None:
+        flat, pending, first = [], 0, 1
+        try:
+            reader = _records(zf, name)
+            first_record = next(reader, None)
+            header = [] if first_record is None else list(first_record)
+            status = "ok"
+            width = len(header)
+            pad = [None] * width
+            for record in reader:
+                size = len(record)
+                if not size or error:  # a bad file is still read to its end: it may not be UTF-8
+                    continue
+                if size > width:
+                    error = f"record {n + 1} has {size} fields, header has {width}"
+                    continue
+                n += 1
+                flat.extend(record)
+                if size < width:
+                    flat.extend(pad[size:])
+                pending += 1
+                if pending == BATCH_ROWS:
+                    yield _record_batch(uri, year, half, header, first, flat, pending)
+                    flat, first, pending = [], n + 1, 0
+        except UnicodeDecodeError as err:
+            status, header, error = "bad_encoding", None, f"not UTF-8: {err.reason}"
+        except csv.Error as err:
+            error = f"CSV error after record {n}: {err}"
+        except Exception as err:  # corrupt, encrypted or cut short
+            status, header, error = "not_zip", None, f"unreadable archive: {err}"
+        if pending and status == "ok" and error is None:
+            yield _record_batch(uri, year, half, header, first, flat, pending)
+    if error is None and status != "ok":
+        error = {
+            "missing": "no content",
+            "not_zip": "not a ZIP archive",
+            "member_count": f"ZIP holds {members} files, expected 1",
+        }[status]
+    loaded = status == "ok" and error is None
+    yield _file_batch(
+        uri, year, half, members, status, header, loaded, n if loaded else None, error
+    )
+
+
 def stage_archives(batches):
     """(uri, ano_ref, semestre_ref, content) -> staged records and file statuses.
 
@@ -214,55 +269,41 @@ def stage_archives(batches):
     """
     csv.field_size_limit(sys.maxsize)
     for batch in batches:
-        uris = batch.column("uri").to_pylist()
-        years = batch.column("ano_ref").to_pylist()
-        halves = batch.column("semestre_ref").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for uri, year, half, content in zip(uris, years, halves, contents):
-            members, status, zf, name = open_member(content)
-            header, n, error = None, 0, None
-            if status is None:
-                flat, pending, first = [], 0, 1
-                try:
-                    reader = _records(zf, name)
-                    first_record = next(reader, None)
-                    header = [] if first_record is None else list(first_record)
-                    status = "ok"
-                    width = len(header)
-                    pad = [None] * width
-                    for record in reader:
-                        size = len(record)
-                        if not size or error:  # a bad file is still read to its end: it may not be UTF-8
-                            continue
-                        if size > width:
-                            error = f"record {n + 1} has {size} fields, header has {width}"
-                            continue
-                        n += 1
-                        flat.extend(record)
-                        if size < width:
-                            flat.extend(pad[size:])
-                        pending += 1
-                        if pending == BATCH_ROWS:
-                            yield _record_batch(uri, year, half, header, first, flat, pending)
-                            flat, first, pending = [], n + 1, 0
-                except UnicodeDecodeError as err:
-                    status, header, error = "bad_encoding", None, f"not UTF-8: {err.reason}"
-                except csv.Error as err:
-                    error = f"CSV error after record {n}: {err}"
-                except Exception as err:  # corrupt, encrypted or cut short
-                    status, header, error = "not_zip", None, f"unreadable archive: {err}"
-                if pending and status == "ok" and error is None:
-                    yield _record_batch(uri, year, half, header, first, flat, pending)
-            if error is None and status != "ok":
-                error = {
-                    "missing": "no content",
-                    "not_zip": "not a ZIP archive",
-                    "member_count": f"ZIP holds {members} files, expected 1",
-                }[status]
-            loaded = status == "ok" and error is None
-            yield _file_batch(
-                uri, year, half, members, status, header, loaded, n if loaded else None, error
-            )
+        for uri, year, half, content in zip(*(column.to_pylist() for column in batch.columns)):
+            yield from _staged(uri, year, half, _file(content))
+
+
+def open_uri(uri, timeout=60.0):
+    """The content behind an address, of any scheme urllib opens (https, http, file)."""
+    return urllib.request.urlopen(uri, timeout=timeout)
+
+
+def stage_addresses(open_address=open_uri):
+    """(uri, ano_ref, semestre_ref) -> the same as ``stage_archives``, fetching each file in
+    the task that parses it.
+
+    A download is held in memory up to ``SPOOL_BYTES`` and beyond that in a nameless file of
+    the task, so its size is not bounded by a table cell or by memory. An address that cannot
+    be read, or is empty, fails like any other bad file.
+    """
+
+    def staged(batches):
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for uri, year, half in zip(*(column.to_pylist() for column in batch.columns)):
+                with tempfile.SpooledTemporaryFile(max_size=SPOOL_BYTES) as file:
+                    try:
+                        with open_address(uri) as response:
+                            shutil.copyfileobj(response, file)
+                    except Exception as err:  # any failure is reported per file
+                        error = f"{type(err).__name__}: {err}"
+                        yield _file_batch(uri, year, half, None, "missing", None, False, None, error)
+                        continue
+                    empty = not file.tell()
+                    file.seek(0)
+                    yield from _staged(uri, year, half, None if empty else file)
+
+    return staged
 
 
 def fetch_uris(batches, timeout=60.0):
@@ -277,7 +318,7 @@ def fetch_uris(batches, timeout=60.0):
         ):
             content, error = None, None
             try:
-                with urllib.request.urlopen(uri, timeout=timeout) as resp:
+                with open_uri(uri, timeout) as resp:
                     content = resp.read()
             except Exception as err:  # any failure is reported per file
                 error = f"{type(err).__name__}: {err}"

@@ -19,9 +19,9 @@ from aferir.sources import ingest
 from tests.compare import compare_with_sql
 
 
-def brute_force(data_dir):
+def brute_force(data_dir, name="survey_archives"):
     """uri -> (ano, semestre, members, status, text, loaded, frame or None)."""
-    table = pq.read_table(f"{data_dir}/survey_archives.parquet").to_pylist()
+    table = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
     out = {}
     for row in table:
         content, members, status, text, frame = row["content"], None, None, None, None
