@@ -12,13 +12,14 @@ from aferir.functions.parse import (
     parse_integer,
 )
 from aferir.functions.periods import half_of, month_start, period_index
-from aferir.functions.text import digits_only, is_station
+from aferir.functions.text import digits_only, fold, is_station
 
 __all__ = [
     "DAY_FIRST_DATE_PATTERN",
     "DECIMAL_COMMA_PATTERN",
     "INTEGER_PATTERN",
     "digits_only",
+    "fold",
     "half_of",
     "is_station",
     "month_start",

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from aferir.functions import folding
+
+cloudpickle.register_pickle_by_value(folding)
+_fold = F.pandas_udf(folding.fold_text, StringType())
+
+
+def fold(c: Column | str) -> Column:
+    """Text without the differences of case, surrounding spaces and Unicode form (see
+    ``folding.fold_text``). It runs in Python: apply it to distinct or reduced rows."""
+    return _fold(_col(c))
 
 
 def digits_only(c: Column | str) -> Column:

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from aferir.columns import REQUIRED_COLUMNS
-from aferir.functions import digits_only, folding, half_of, is_station
+from aferir.functions import digits_only, fold, half_of, is_station
 from aferir.operators.clean import clean_mapping, parse_failures, target_rule_checks
 from aferir.operators.columns import col
 
@@ -99,10 +97,6 @@ def out_of_domain(clean: DataFrame, domain: DataFrame, columns: Sequence[str]) -
     return counted.join(known, ["column_name", "value"], "left_anti")
 
 
-cloudpickle.register_pickle_by_value(folding)
-_fold_udf = F.pandas_udf(folding.fold_text, StringType())
-
-
 def spelling_variants(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct raw values that share their folded form (see ``folding.fold_text``) with
     another raw value of the same column, with their row counts.
@@ -121,7 +115,7 @@ def spelling_variants(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "raw")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    folded = counted.withColumn("folded", _fold_udf("raw"))
+    folded = counted.withColumn("folded", fold("raw"))
     spellings = Window.partitionBy("column_name", "folded")
     return (
         folded.withColumn("__spellings", F.count(F.lit(1)).over(spellings))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aferir.operators import stations
+from aferir.operators import station_versions, stations
+from aferir.operators.tax_ids import recover_tax_ids as fill_tax_ids
 from aferir.plans.cleaning import CLEAN_ROWS_SQL, clean_survey
-from aferir.session import run_dir
+from aferir.session import read_table, run_dir
 from aferir.sinks.tables import merge_by_key
 
 _STATIONS_SQL = f"SELECT * FROM ({CLEAN_ROWS_SQL}) c WHERE cnpj IS NOT NULL AND cnpj <> ''"
@@ -125,3 +126,75 @@ def station_survey_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and longest gaps between successive survey dates per station and
     fuel, to find stations dropped from or irregular in the survey."""
     return stations.survey_regularity(clean_survey(spark, data_dir))
+
+
+def _folded_sql(column: str) -> str:
+    return f"upper(trim(nfc_normalize({column})))"
+
+
+_FOLDED = ", ".join(f"nullif({_folded_sql(a)}, '') AS {a}" for a in station_versions.ATTRIBUTES)
+_NAMES = ", ".join(station_versions.ATTRIBUTES)
+_STATE = f"({_NAMES})"
+
+# Periods in which a station's attributes stayed the same.
+STATION_DIMENSION_HISTORY_SQL = f"""
+WITH r AS (SELECT cnpj, data_coleta, {_FOLDED} FROM ({_STATIONS_SQL}) s),
+d AS (SELECT cnpj, data_coleta, {", ".join(f"max({a}) AS {a}" for a in station_versions.ATTRIBUTES)}
+      FROM r GROUP BY cnpj, data_coleta),
+k AS (SELECT cnpj, data_coleta, {", ".join(
+    f"coalesce(last_value({a} IGNORE NULLS) OVER (PARTITION BY cnpj ORDER BY data_coleta), "
+    f"first_value({a} IGNORE NULLS) OVER (PARTITION BY cnpj ORDER BY data_coleta "
+    f"ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS {a}" for a in station_versions.ATTRIBUTES)} FROM d),
+c AS (SELECT *, CASE WHEN lag(data_coleta) OVER w IS NOT NULL
+                      AND {" AND ".join(f"{a} IS NOT DISTINCT FROM lag({a}) OVER w" for a in station_versions.ATTRIBUTES)}
+                     THEN 0 ELSE 1 END AS changed
+      FROM k WINDOW w AS (PARTITION BY cnpj ORDER BY data_coleta)),
+v AS (SELECT *, CAST(sum(changed) OVER (PARTITION BY cnpj ORDER BY data_coleta) AS INT) AS version FROM c),
+g AS (SELECT cnpj, version, min(data_coleta) AS valid_from, count(*) AS survey_dates, {_NAMES}
+      FROM v GROUP BY cnpj, version, {_NAMES})
+SELECT cnpj, version, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY cnpj ORDER BY version) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       survey_dates, {_NAMES}
+FROM g
+"""
+
+
+def station_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period in which a station's name, location and brand stayed the same."""
+    return station_versions.station_versions(clean_survey(spark, data_dir))
+
+
+# Each target price with the station version valid on its date.
+PRICES_WITH_STATION_VERSION_SQL = f"""
+WITH v AS ({STATION_DIMENSION_HISTORY_SQL})
+SELECT p.*, v.version, {", ".join(f"v.{a} AS station_{a}" for a in station_versions.ATTRIBUTES)}
+FROM fuel_prices p LEFT JOIN v
+  ON v.cnpj = p.cnpj AND (p.data_coleta >= v.valid_from OR v.version = 1)
+     AND (p.data_coleta <= v.valid_to OR v.valid_to IS NULL)
+"""
+
+
+def prices_with_station_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target prices completed with the station attributes valid on their survey date."""
+    versions = station_dimension_history(spark, data_dir)
+    return station_versions.with_station_version(read_table(spark, data_dir, "fuel_prices"), versions)
+
+
+# Survey rows with their own tax id, or the only one known for their place.
+RECOVER_TAX_IDS_SQL = f"""
+WITH r AS (SELECT *, regexp_replace(cnpj_da_revenda, '[^0-9]', '', 'g') AS own,
+                  {_folded_sql("revenda")} AS f1, {_folded_sql("municipio")} AS f2, {_folded_sql("cep")} AS f3
+           FROM survey_rows),
+e AS (SELECT f1, f2, f3, count(DISTINCT own) AS ids, min(own) AS id FROM r
+      WHERE length(own) = 14 AND f1 <> '' AND f2 <> '' AND f3 <> '' GROUP BY f1, f2, f3)
+SELECT r.* EXCLUDE (own, f1, f2, f3),
+       CASE WHEN length(own) = 14 THEN own WHEN ids = 1 THEN id END AS cnpj,
+       CASE WHEN length(own) = 14 THEN 'own' WHEN ids = 1 THEN 'recovered'
+            WHEN ids > 1 THEN 'ambiguous' ELSE 'unknown' END AS cnpj_origin
+FROM r LEFT JOIN e ON r.f1 = e.f1 AND r.f2 = e.f2 AND r.f3 = e.f3
+"""
+
+
+def recover_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows with missing and malformed tax ids filled in from their station's others."""
+    return fill_tax_ids(read_table(spark, data_dir, "survey_rows"))
