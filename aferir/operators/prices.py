@@ -26,15 +26,22 @@ EXACT_PRICE = "decimal(28,9)"
 LARGEST_PRICE = 1e18
 
 
-def exact_price(name: str = "valor_venda") -> Column:
-    """The price as a decimal; one beyond the type's range counts as its largest price."""
+def comparable_price(name: str = "valor_venda") -> Column:
+    """The price as a decimal, for comparison with fences computed from most prices; one beyond
+    the type's range compares like the largest price. Means use ``exact_mean``."""
     inside = F.greatest(F.lit(-LARGEST_PRICE), F.least(F.col(name), F.lit(LARGEST_PRICE)))
     return F.when(F.col(name).isNotNull(), inside).cast(EXACT_PRICE)
 
 
-def exact_mean(name: str = "valor_venda") -> Column:
-    """Mean price in decimal arithmetic; rank by this, report it as a double."""
-    return F.avg(exact_price(name))
+def exact_mean(name: str = "valor_venda", minus: str | None = None) -> Column:
+    """Mean price (less another price, if ``minus`` names one), rounded to a double only at the
+    end, so that equal means are equal whatever the order of the rows. A group holding a price
+    beyond the exact type is averaged in doubles."""
+    exact, plain = F.col(name).try_cast(EXACT_PRICE), F.col(name)
+    if minus:
+        exact, plain = exact - F.col(minus).try_cast(EXACT_PRICE), plain - F.col(minus)
+    beyond = F.count_if(plain.isNotNull() & exact.isNull())
+    return F.coalesce(F.when(beyond == 0, F.try_avg(exact)).cast("double"), F.avg(plain))
 
 
 def with_half_year(clean: DataFrame) -> DataFrame:
@@ -186,28 +193,34 @@ def brand_comparison(clean: DataFrame) -> DataFrame:
     """Each brand's mean price against the mean of all rows, per fuel and half-year,
     with the brand's rank (1 cheapest, ties share a rank)."""
     group = ["produto", "ano", "semestre"]
+    exact = F.col("valor_venda").try_cast(EXACT_PRICE)
     per_brand = (
         with_half_year(clean)
         .groupBy(*group, "bandeira")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(exact_price()).cast(EXACT_PRICE).alias("__sum"),
+            # Null if a price or the sum is beyond the exact type.
+            F.when(F.count_if(exact.isNull()) == 0, F.try_sum(exact)).try_cast(EXACT_PRICE).alias("__sum"),
+            F.sum("valor_venda").alias("__plain"),
         )
     )
     whole = Window.partitionBy(*group)
+    rows = F.sum("rows").over(whole)
+    all_exact = F.when(F.count_if(F.col("__sum").isNull()).over(whole) == 0, F.try_sum("__sum").over(whole))
     with_all = per_brand.withColumn(
-        "__all", F.sum("__sum").over(whole).cast(EXACT_PRICE) / F.sum("rows").over(whole)
+        "__all",
+        F.coalesce((all_exact.try_cast(EXACT_PRICE) / rows).cast("double"), F.sum("__plain").over(whole) / rows),
     )
     brands = with_all.where(F.col("bandeira").isNotNull()).withColumn(
-        "__mean", F.col("__sum") / F.col("rows")
+        "__mean", F.coalesce((F.col("__sum") / F.col("rows")).cast("double"), F.col("__plain") / F.col("rows"))
     )
     return brands.select(
         *group,
         "bandeira",
         "rows",
-        F.col("__mean").cast("double").alias("avg_price"),
-        F.col("__all").cast("double").alias("all_avg"),
-        (F.col("__mean") - F.col("__all")).cast("double").alias("diff"),
+        F.col("__mean").alias("avg_price"),
+        F.col("__all").alias("all_avg"),
+        (F.col("__mean") - F.col("__all")).alias("diff"),
         F.rank().over(whole.orderBy("__mean")).alias("brand_rank"),
     )
 
@@ -283,7 +296,7 @@ def cheapest_stations(clean: DataFrame, k: int = 5, month=None) -> DataFrame:
     ranked = station_means.withColumn("price_rank", F.rank().over(city))
     return ranked.where(F.col("price_rank") <= k).select(
         "uf", "cidade", "produto", "month", "cnpj", "rows",
-        F.col("__mean").cast("double").alias("avg_price"), "price_rank",
+        F.col("__mean").alias("avg_price"), "price_rank",
     )
 
 
@@ -301,7 +314,7 @@ def station_rank(clean: DataFrame) -> DataFrame:
         *group,
         "cnpj",
         "rows",
-        F.col("__mean").cast("double").alias("avg_price"),
+        F.col("__mean").alias("avg_price"),
         F.rank().over(whole.orderBy("__mean")).alias("price_rank"),
         F.count(F.lit(1)).over(whole).alias("stations"),
     )
@@ -322,7 +335,7 @@ def outliers(clean: DataFrame, f: float = 3.0) -> DataFrame:
     size check, so the rows are never shuffled by a key with a few huge groups.
     """
     group = ["produto", "ano", "semestre"]
-    rows = with_half_year(clean).withColumn("__price", exact_price())
+    rows = with_half_year(clean).withColumn("__price", comparable_price())
     quartiles = broadcast_if_small(
         exact_quantiles(rows, group, "__price", {"__q1": 0.25, "__q3": 0.75})
     )
@@ -389,12 +402,11 @@ def purchase_margin(clean_with_purchase: DataFrame) -> DataFrame:
     (``valor_compra``) is known: rows, mean sale and purchase prices, mean margin
     (sale minus purchase) and the margin as a percentage of the mean purchase price."""
     rows = with_half_year(clean_with_purchase.where(F.col("valor_compra").isNotNull()))
-    sale, purchase = exact_price("valor_venda"), exact_price("valor_compra")
     agg = rows.groupBy("uf", "produto", "ano", "semestre").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(sale).alias("__sale"),
-        F.avg(purchase).alias("__purchase"),
-        F.avg(sale - purchase).alias("__margin"),
+        exact_mean().alias("avg_sale"),
+        exact_mean("valor_compra").alias("avg_purchase"),
+        exact_mean(minus="valor_compra").alias("avg_margin"),
     )
     return agg.select(
         "uf",
@@ -402,12 +414,10 @@ def purchase_margin(clean_with_purchase: DataFrame) -> DataFrame:
         "ano",
         "semestre",
         "rows",
-        F.col("__sale").cast("double").alias("avg_sale"),
-        F.col("__purchase").cast("double").alias("avg_purchase"),
-        F.col("__margin").cast("double").alias("avg_margin"),
-        F.try_divide(100 * F.col("__margin").cast("double"), F.col("__purchase").cast("double")).alias(
-            "margin_pct"
-        ),
+        "avg_sale",
+        "avg_purchase",
+        "avg_margin",
+        F.try_divide(100 * F.col("avg_margin"), F.col("avg_purchase")).alias("margin_pct"),
     )
 
 
@@ -418,23 +428,21 @@ def price_position(clean: DataFrame) -> DataFrame:
     city is never sorted in one task; the median table is broadcast after a size
     check, otherwise joined by shuffle."""
     group = ["uf", "cidade", "produto", "month"]
-    rows = clean.where(F.col("cidade").isNotNull()).withColumns(
-        {"month": month_start("data_coleta"), "__price": exact_price()}
-    )
-    medians = broadcast_if_small(exact_quantiles(rows, group, "__price", {"__median": 0.5}))
+    rows = clean.where(F.col("cidade").isNotNull()).withColumn("month", month_start("data_coleta"))
+    medians = broadcast_if_small(exact_quantiles(rows, group, "valor_venda", {"__median": 0.5}))
     means = (
         rows.where(is_station("cnpj"))
         .groupBy(*group, "cnpj")
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("__price").alias("__mean"))
+        .agg(F.count(F.lit(1)).alias("rows"), exact_mean().alias("__mean"))
     )
     return means.join(medians, group).select(
         *group,
         "cnpj",
         "rows",
-        F.col("__mean").cast("double").alias("avg_price"),
-        F.col("__median").cast("double").alias("city_median"),
-        (F.col("__mean").cast("double") - F.col("__median").cast("double")).alias("diff"),
-        F.try_divide(F.col("__mean").cast("double"), F.col("__median").cast("double")).alias("ratio"),
+        F.col("__mean").alias("avg_price"),
+        F.col("__median").alias("city_median"),
+        (F.col("__mean") - F.col("__median")).alias("diff"),
+        F.try_divide("__mean", "__median").alias("ratio"),
     )
 
 
@@ -482,12 +490,12 @@ def state_spread(clean: DataFrame) -> DataFrame:
         "ano",
         "semestre",
         "states",
-        F.col("__max").cast("double").alias("max_state_avg"),
+        F.col("__max").alias("max_state_avg"),
         "top_state",
-        F.col("__min").cast("double").alias("min_state_avg"),
+        F.col("__min").alias("min_state_avg"),
         "bottom_state",
-        gap.cast("double").alias("spread"),
-        (gap - prev).cast("double").alias("spread_change"),
+        gap.alias("spread"),
+        (gap - prev).alias("spread_change"),
     )
 
 
@@ -508,7 +516,7 @@ def brand_premium(clean: DataFrame) -> DataFrame:
     paired = per_brand.withColumn("__base", unbranded).where(
         (F.col("bandeira") != UNBRANDED) & F.col("__base").isNotNull()
     )
-    mean, base = F.col("__mean").cast("double"), F.col("__base").cast("double")
+    mean, base = F.col("__mean"), F.col("__base")
     return paired.select(
         *group,
         "bandeira",

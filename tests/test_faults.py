@@ -1,13 +1,15 @@
 """Inputs and clusters that misbehave. The archives and prices are made up for the tests."""
 
 import io
+import random
 import zipfile
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from aferir.operators.clean import clean_prices
-from aferir.operators.prices import exact_mean
+from aferir.operators.prices import brand_comparison, exact_mean
 from aferir.plans import loading
 from aferir.session import read_table, run_dir
 from aferir.sinks import target as tgt
@@ -74,6 +76,21 @@ def test_load_is_whole_when_the_partitions_change(spark, sf01):
     assert new.agg(F.count("*"), F.countDistinct("id"), F.max("id")).first()[:] == (n, n, last + n)
 
 
-def test_a_price_beyond_the_exact_type_counts(spark):
-    prices = spark.createDataFrame([(5.0,), (1e20,), (None,)], "valor_venda double")
-    assert prices.agg(exact_mean()).first()[0] > 1e17
+@pytest.mark.parametrize("copies", [1, 12])
+def test_prices_beyond_the_exact_type_count_in_full(spark, copies):
+    made_up = [("BRANCA", 5.0), ("BRANCA", None), *[("ALVORADA", 1e20)] * copies]
+    rows = spark.createDataFrame(made_up, "bandeira string, valor_venda double").selectExpr(
+        "'GNV' AS produto", "DATE'2024-01-01' AS data_coleta", "*"
+    )
+    assert rows.agg(exact_mean()).first()[0] == pytest.approx((5 + copies * 1e20) / (copies + 1))
+    brands = {row["bandeira"]: row for row in brand_comparison(rows.where("valor_venda is not null")).collect()}
+    assert brands["ALVORADA"]["avg_price"] == pytest.approx(1e20)
+    assert brands["BRANCA"]["avg_price"] == 5.0 and brands["BRANCA"]["brand_rank"] == 1
+    assert brands["BRANCA"]["all_avg"] == pytest.approx((5 + copies * 1e20) / (copies + 1))
+
+
+def test_equal_means_are_equal_in_any_order(spark):
+    prices = [0.1, 0.2, 0.3, 4.999, 7.123, 5.5] * 50
+    groups = [(group, price) for group in range(6) for price in random.Random(group).sample(prices, len(prices))]
+    rows = spark.createDataFrame(groups, "station int, valor_venda double").repartition(7)
+    assert rows.groupBy("station").agg(exact_mean().alias("mean")).select("mean").distinct().count() == 1
