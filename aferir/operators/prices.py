@@ -44,6 +44,11 @@ def exact_mean(name: str = "valor_venda", minus: str | None = None) -> Column:
     return F.coalesce(F.when(beyond == 0, F.try_avg(exact)).cast("double"), F.avg(plain))
 
 
+def correlation(one: str, other: str) -> Column:
+    """Pearson's correlation, null where one side does not vary (``F.corr`` fails there)."""
+    return F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other))
+
+
 def with_half_year(clean: DataFrame) -> DataFrame:
     """Add ``ano`` and ``semestre``: the half-year of the survey date."""
     return clean.withColumns(
@@ -182,10 +187,9 @@ def ethanol_gasoline_correlation(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("__e").isNotNull() & F.col("__g").isNotNull())
     )
-    corr = F.corr("__e", "__g")
     return per_station.groupBy("uf", "month").agg(
         F.count(F.lit(1)).alias("stations"),
-        F.when(~F.isnan(corr), corr).alias("correlation"),
+        correlation("__e", "__g").alias("correlation"),
     )
 
 

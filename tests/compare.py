@@ -12,6 +12,7 @@ import duckdb
 
 TABLES = (
     "survey_rows",
+    "weekly_survey",
     "survey_archives",
     "ingest_log",
     "fuel_prices",

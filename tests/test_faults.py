@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aferir.operators.clean import clean_prices
-from aferir.operators.prices import brand_comparison, exact_mean
+from aferir.operators.prices import brand_comparison, ethanol_gasoline_correlation, exact_mean
 from aferir.plans import loading
 from aferir.session import read_table, run_dir
 from aferir.sinks import target as tgt
@@ -94,3 +94,10 @@ def test_equal_means_are_equal_in_any_order(spark):
     groups = [(group, price) for group in range(6) for price in random.Random(group).sample(prices, len(prices))]
     rows = spark.createDataFrame(groups, "station int, valor_venda double").repartition(7)
     assert rows.groupBy("station").agg(exact_mean().alias("mean")).select("mean").distinct().count() == 1
+
+
+def test_equal_prices_have_no_correlation(spark):
+    made_up = [(f"{station:014d}", fuel, 5.0) for station in range(3) for fuel in ("ETANOL", "GASOLINA")]
+    rows = spark.createDataFrame(made_up, "cnpj string, produto string, valor_venda double")
+    rows = rows.selectExpr("'SP' AS uf", "DATE'2024-01-01' AS data_coleta", "*")
+    assert [tuple(row)[2:] for row in ethanol_gasoline_correlation(rows).collect()] == [(3, None)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aferir.plans import analytics, cleaning, profiling, quality, stations
+from aferir.plans import analytics, cleaning, movements, profiling, quality, stations
 from tests.compare import compare_with_sql
 
 JOBS = [
@@ -52,6 +52,8 @@ JOBS = [
     (stations.station_price_changes, stations.STATION_PRICE_CHANGES_SQL),
     (stations.brand_switch_events, stations.BRAND_SWITCH_EVENTS_SQL),
     (stations.station_survey_regularity, stations.STATION_SURVEY_REGULARITY_SQL),
+    (movements.price_change_synchrony, movements.PRICE_CHANGE_SYNCHRONY_SQL),
+    (movements.price_leaders, movements.PRICE_LEADERS_SQL),
     (stations.station_dimension_history, stations.STATION_DIMENSION_HISTORY_SQL),
     (stations.prices_with_station_version, stations.PRICES_WITH_STATION_VERSION_SQL),
     (stations.recover_tax_ids, stations.RECOVER_TAX_IDS_SQL),
