@@ -11,6 +11,7 @@ from aferir.columns import REQUIRED_COLUMNS
 from aferir.functions import digits_only, fold, half_of, is_station
 from aferir.operators.clean import clean_mapping, parse_failures, target_rule_checks
 from aferir.operators.columns import col
+from aferir.operators.joins import broadcast_if_small
 
 
 def keep_flag(raw: DataFrame) -> Column:
@@ -40,9 +41,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice, all columns compared (null equals
-    null), with their number of ``copies``."""
+    null), with their number of ``copies``.
+
+    Rows are counted by a hash first; only those whose hash repeats are shuffled whole.
+    """
+    row_hash = F.xxhash64(*[col(c) for c in raw.columns]).alias("__hash")
+    suspects = raw.groupBy(row_hash).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash")
     return (
-        raw.groupBy(*[col(c) for c in raw.columns])
+        raw.select("*", row_hash)
+        .join(broadcast_if_small(suspects), "__hash", "left_semi")
+        .groupBy(*[col(c) for c in raw.columns])
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -51,28 +59,22 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 def quality_by_period(raw: DataFrame, by: Sequence[str] = ("ano_ref", "semestre_ref")) -> DataFrame:
     """Per period: rows in, kept, dropped, unparseable dates and prices, exact repeats.
 
-    Stage one collapses exact repeats (one shuffle on the whole row); the flags are
-    functions of the row, so they are computed once per distinct row and weighted
-    by its count. Stage two aggregates the distinct rows per period.
+    Rows are counted where they are; only exact repeats (see ``duplicate_rows``) are shuffled.
     """
-    distinct = raw.groupBy(*[col(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    periods = [col(b) for b in by]
     bad_date, bad_price = parse_failures(raw)
-    n = F.col("__n")
-    return distinct.groupBy(*[col(b) for b in by]).agg(
-        F.sum(n).alias("input_rows"),
-        F.sum(F.when(keep_flag(raw), n).otherwise(0)).alias("kept_rows"),
-        F.sum(F.when(bad_date, n).otherwise(0)).alias("bad_dates"),
-        F.sum(F.when(bad_price, n).otherwise(0)).alias("bad_prices"),
-        F.count(F.lit(1)).alias("__distinct"),
-    ).select(
-        *[col(b) for b in by],
-        "input_rows",
-        "kept_rows",
-        (F.col("input_rows") - F.col("kept_rows")).alias("dropped_rows"),
-        "bad_dates",
-        "bad_prices",
-        (F.col("input_rows") - F.col("__distinct")).alias("repeated_rows"),
+    counts = raw.groupBy(*periods).agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(keep_flag(raw)).alias("kept_rows"),
+        F.count_if(~keep_flag(raw)).alias("dropped_rows"),
+        F.count_if(bad_date).alias("bad_dates"),
+        F.count_if(bad_price).alias("bad_prices"),
     )
+    repeats = duplicate_rows(raw).groupBy(*periods).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
+    names = [*counts.columns[len(by) :], "repeated_rows"]
+    # Stacked rather than joined, so that null periods meet too.
+    stacked = counts.unionByName(repeats, allowMissingColumns=True)
+    return stacked.groupBy(*periods).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
 
 
 def out_of_domain(clean: DataFrame, domain: DataFrame, columns: Sequence[str]) -> DataFrame:

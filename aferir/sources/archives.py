@@ -30,12 +30,10 @@ FETCH_DDL = "uri string, ano_ref int, semestre_ref int, content binary, error st
 def one_task_per_file(files: DataFrame) -> DataFrame:
     """Spread files over as many partitions as there are files.
 
-    A ZIP archive cannot be split, so the file is the unit of parallelism; range
-    partitioning on the unique ``uri`` puts each file in its own task. Only the
-    file count (one number) comes back to the driver.
+    A ZIP archive cannot be split, so the file is the unit of parallelism. Files are dealt out
+    in turn, which reads their contents once; only their number comes back to the driver.
     """
-    n = files.select("uri").count()
-    return files.repartitionByRange(max(n, 1), "uri")
+    return files.repartition(max(files.select("uri").count(), 1))
 
 
 def archive_texts(archives: DataFrame) -> DataFrame:

@@ -105,3 +105,23 @@ def test_loaded_records_are_filtered_by_a_broadcast_semi_join(spark, sf01):
     text = plan(arc.loaded_records(staged, loaded), "simple")
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "Exchange hashpartitioning" not in text
+
+
+def test_reconciliation_joins_nothing(spark, sf01):
+    text = plan(loading.target_reconciliation(spark, sf01), "simple")
+    assert "Join" not in text and text.count("Exchange hashpartitioning") == 2
+
+
+def test_prices_find_their_station_version_by_equality(spark, sf01):
+    text = plan(stations.prices_with_station_version(spark, sf01), "simple")
+    assert "NestedLoop" not in text and "Cartesian" not in text
+
+
+def test_a_half_year_is_written_to_few_files(spark, sf01, tmp_path):
+    from aferir.session import read_table
+    from aferir.sinks.parquet import write_parquet
+
+    rows = read_table(spark, sf01, "survey_rows").repartition(20)
+    assert write_parquet(rows, f"{tmp_path}/rows").count() == rows.count()
+    files = [len(list(half.glob("*.parquet"))) for half in tmp_path.glob("rows/*/*")]
+    assert len(files) >= 14 and max(files) <= 2

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aferir.columns import SOURCE_COLUMNS, STACKED_COLUMNS, plain_name
 from aferir.plans import columns as column_jobs
 from aferir.plans import ingest as jobs
+from aferir.session import read_table, run_dir
 from aferir.sources import archives as arc
 from aferir.sources import ingest
 from tests.compare import compare_with_sql
@@ -143,6 +144,17 @@ def test_fail_fast_and_empty_range(spark, sf01):
         jobs.ingest_periods(spark, sf01, 2021, 2020)
 
 
+def test_strict_and_skipping_ingest_give_the_same_rows(spark, sf01):
+    listed = read_table(spark, sf01, "survey_archives")
+    good = listed.join(jobs.load_report(spark, sf01).where("ok"), "uri", "left_semi")
+    strict, skipping = (
+        ingest.ingest_periods(good, 2019, 2025, run_dir(spark, "test_modes"), on_error) for on_error in ("raise", "skip")
+    )
+    everything = jobs.ingest_periods(spark, sf01)
+    expected = Counter(map(tuple, everything.collect()))
+    assert Counter(map(tuple, strict.rows.collect())) == Counter(map(tuple, skipping.rows.collect())) == expected
+
+
 def test_scan_delimited_rows(spark, folder, expected):
     got = jobs.scan_delimited(spark, folder)
     per_file = dict(got.groupBy("uri").agg(F.max("row_number")).collect())
