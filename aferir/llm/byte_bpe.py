@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aferir.llm.batches import slices, text_bytes
-from aferir.llm.tokens import WordEncoder, once_per_process, tokenizer_path
+from aferir.llm.tokens import SpacedEncoder, once_per_process, tokenizer_path
 
 
 def byte_characters() -> list[str]:
@@ -55,7 +55,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, offsets: bool =
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches):
-        encoder = once_per_process(lambda: WordEncoder(shared.value, True, True), path)
+        encoder = once_per_process(lambda: SpacedEncoder(shared.value, True), path)
         sizes = np.diff(token_table(shared.value)[1]) if offsets else None
         for batch in batches:
             data, ends = text_bytes(batch.column("text"))

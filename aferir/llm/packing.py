@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aferir.llm.batches import slices, text_bytes
-from aferir.llm.tokens import WordEncoder, once_per_process, tokenizer_path
+from aferir.llm.tokens import SpacelessEncoder, once_per_process, tokenizer_path
 from aferir.session import checkpointed
 
 CELLS = 64  # parts in which the pieces of one length are numbered
@@ -42,7 +42,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder = once_per_process(lambda: WordEncoder(shared.value, False, False), path)
+        encoder = once_per_process(lambda: SpacelessEncoder(shared.value, False), path)
         for batch in batches:
             data, ends = text_bytes(batch.column("text"))
             for first, last in slices(ends, 4 << 20):
@@ -124,10 +124,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     ``capacity`` tokens.
 
     Pieces need ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``); other columns are
-    kept. Repeated rows are packed one by one. An empty input gives an empty result.
+    kept, but for earlier ones of the two added names. Repeated rows are packed one by one. An empty input gives an empty result.
     """
     spark = pieces.sparkSession
-    pieces = checkpointed(pieces)
+    pieces = checkpointed(pieces.drop("sequence_id", "offset"))
     cell = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(CELLS))
     cells = pieces.groupBy("length", cell.alias("cell")).agg(F.count("*").alias("n"))
     # At most capacity * CELLS rows, whatever the corpus.
@@ -138,23 +138,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         starts.append((length, part, totals.get(length, 0)))
         totals[length] = totals.get(length, 0) + n
     plan = packing_plan(totals, capacity)
-    before = spark.createDataFrame(starts, "length long, cell long, before long")
+    # Names that begin with "_" leave room for the other columns of the pieces.
+    before = spark.createDataFrame(starts, "length long, _cell long, _before long")
     places = spark.createDataFrame(
-        plan, "length long, first long, last long, sequence long, each long, place long"
+        plan, "length long, _first long, _last long, _sequence long, _each long, _place long"
     )
-    inside = Window.partitionBy("length", "cell").orderBy("doc_id", "piece")
+    inside = Window.partitionBy("length", "_cell").orderBy("doc_id", "piece")
     nth = (
-        pieces.withColumn("cell", cell)
-        .withColumn("nth", F.row_number().over(inside) - 1)
-        .join(F.broadcast(before), ["length", "cell"])
-        .withColumn("nth", F.col("nth") + F.col("before"))
-        .drop("cell", "before")
+        pieces.withColumn("_cell", cell)
+        .withColumn("_nth", F.row_number().over(inside) - 1)
+        .join(F.broadcast(before), ["length", "_cell"])
+        .withColumn("_nth", F.col("_nth") + F.col("_before"))
     )
-    within = F.col("nth") - F.col("first")
+    within = F.col("_nth") - F.col("_first")
     return (
         nth.join(F.broadcast(places), "length")
-        .where("nth >= first and nth < last")
-        .withColumn("sequence_id", F.col("sequence") + F.floor(within / F.col("each")))
-        .withColumn("offset", F.col("place") + within % F.col("each") * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .where("_nth >= _first and _nth < _last")
+        .select(
+            *[nth[name] for name in pieces.columns],
+            (F.col("_sequence") + F.floor(within / F.col("_each"))).alias("sequence_id"),
+            (F.col("_place") + within % F.col("_each") * F.col("length")).alias("offset"),
+        )
     )

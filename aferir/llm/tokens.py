@@ -7,14 +7,18 @@ remembered ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
+from operator import add
 
 import numpy as np
 
 REMEMBERED = 500_000  # words kept by one process before it starts afresh
 _WHITE_PAIR = re.compile(r"\s\s")
+_WHITE = re.compile(r"[^\S\x1c-\x1f]+")
+MARKS = ".,;:!?"  # punctuation after a word
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -23,41 +27,89 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of each word.
+class Encoder:
+    """A vocabulary of the ``tokenizers`` library, without special tokens."""
 
-    ``leading_space`` tells whether the vocabulary keeps the space before a word as part of
-    its first token (byte-level vocabularies do) or drops white space.
-    """
-
-    def __init__(self, definition: str, leading_space: bool, plain_specials: bool) -> None:
+    def __init__(self, definition: str, plain_specials: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = plain_specials
-        self.gap = " " if leading_space else ""
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
+
+class SpacedEncoder(Encoder):
+    """Encodes texts word by word for vocabularies that keep the space before a word as part
+    of its first token, as byte-level ones do."""
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
         words = [(_WORD_GAP.split(t) if _WHITE_PAIR.search(t) else t.split(" ")) for t in texts]
         new = list(set().union(*words).difference(self.ids))
-        self.ids.update(zip(new, self._encode([self.gap + word for word in new])))
+        self.ids.update(zip(new, self._encode([" " + word for word in new])))
         known = self.ids.__getitem__
-        if not self.gap:
-            return [b"".join(map(known, w)) for w in words]
         firsts = self._encode([w[0] for w in words])
         return [first + b"".join(map(known, w[1:])) for first, w in zip(firsts, words)]
 
 
-def once_per_process(make: Callable[[], WordEncoder], key: str, _made: dict = {}) -> WordEncoder:
+class SpacelessEncoder(Encoder):
+    """Encodes texts word by word for vocabularies that drop white space, ignore case and mark
+    the token that ends a word.
+
+    Most of the work is in words not met before. Many of them differ only in capitals or in the
+    punctuation after them, which is a token of its own, so their letters are encoded once; and
+    words of letters alone are encoded in one go and told apart by their last tokens.
+    """
+
+    def __init__(self, definition: str, plain_specials: bool) -> None:
+        super().__init__(definition, plain_specials)
+        model = json.loads(definition)["model"]
+        self.last = np.zeros(max(model["vocab"].values()) + 1, bool)
+        self.last[[number for token, number in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
+        self.stems: dict[str, bytes] = {}
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        ids = np.frombuffer(self._encode([" ".join(words)])[0], "<u4")
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        if len(ends) != len(words):  # a letter that the vocabulary turns into several words
+            return self._encode(words)
+        ids = ids.tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: list[str]) -> None:
+        stems = [word.rstrip(MARKS) for word in words]
+        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, words)]
+        marks = [word[len(stem) :] for stem, word in zip(stems, words)]
+        stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
+        new = set(stems).union(marks).difference(self.stems)
+        letters = [stem for stem in new if stem.isalpha()]
+        others = [stem for stem in new if not stem.isalpha()]
+        self.stems.update(zip(letters, self._encode_letters(letters)))
+        self.stems.update(zip(others, self._encode(others)))
+        known = self.stems.__getitem__
+        self.ids.update(zip(words, map(add, map(known, stems), map(known, marks))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if len(self.ids) > REMEMBERED:
+            self.ids.clear()
+        if len(self.stems) > 2 * REMEMBERED:
+            self.stems.clear()
+        # ``str.split`` also splits at four control characters that are no white space here.
+        words = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else _WHITE.split(t) for t in texts]
+        self._learn(list(set().union(*words).difference(self.ids)))
+        known = self.ids.__getitem__
+        return [b"".join(map(known, w)) for w in words]
+
+
+def once_per_process(make: Callable[[], Encoder], key: str, _made: dict = {}) -> Encoder:
     """The encoder for ``key``, kept between the tasks of one executor process."""
     if key not in _made:
         _made[key] = make()
