@@ -46,8 +46,8 @@ def drop_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize what is left and place it in sequences of at most 4096 tokens."""
-    return packing.pack_pieces(packing.token_pieces(docs))
+    """Tokenize what is left and place it in sequences of at most 4096 tokens (``ids``)."""
+    return packing.pack_pieces(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [
