@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable
 from operator import add
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -27,6 +28,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a lower-case word has letters only, and none that depend on their neighbours or
+    have another spelling."""
+    return word.isalpha() and (word.isascii() or ("ς" not in word and "σ" not in word and is_normalized("NFC", word)))
+
+
 class Encoder:
     """A vocabulary of the ``tokenizers`` library, without special tokens."""
 
@@ -70,27 +77,36 @@ class SpacelessEncoder(Encoder):
 
     def __init__(self, definition: str, plain_specials: bool) -> None:
         super().__init__(definition, plain_specials)
-        model = json.loads(definition)["model"]
+        from tokenizers import Tokenizer
+
+        plain = json.loads(definition)
+        model = plain["model"]
+        # Lower-case letters between single spaces need no normalizing and no pattern; only the
+        # last step before the model, which maps bytes, is left.
+        gaps = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        steps = [gaps, plain["pre_tokenizer"]["pretokenizers"][-1]]
+        plain |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self.letters = Tokenizer.from_str(json.dumps(plain))
         self.last = np.zeros(max(model["vocab"].values()) + 1, bool)
         self.last[[number for token, number in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
         self.stems: dict[str, bytes] = {}
 
     def _encode_letters(self, words: list[str]) -> list[bytes]:
-        ids = np.frombuffer(self._encode([" ".join(words)])[0], "<u4")
+        found = self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
-        if len(ends) != len(words):  # a letter that the vocabulary turns into several words
-            return self._encode(words)
         ids = ids.tobytes()
         return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, words: list[str]) -> None:
         stems = [word.rstrip(MARKS) for word in words]
-        stems = [stem if stem.isalpha() else word for stem, word in zip(stems, words)]
-        marks = [word[len(stem) :] for stem, word in zip(stems, words)]
-        stems = [stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems]
+        lower = [stem.lower() for stem in stems]
+        plain = [_is_plain(stem) for stem in lower]
+        marks = [word[len(stem) :] if is_plain else "" for word, stem, is_plain in zip(words, stems, plain)]
+        stems = [stem if is_plain else word for word, stem, is_plain in zip(words, lower, plain)]
         new = set(stems).union(marks).difference(self.stems)
-        letters = [stem for stem in new if stem.isalpha()]
-        others = [stem for stem in new if not stem.isalpha()]
+        letters = list(new.intersection(stem for stem, is_plain in zip(stems, plain) if is_plain))
+        others = list(new.difference(letters))
         self.stems.update(zip(letters, self._encode_letters(letters)))
         self.stems.update(zip(others, self._encode(others)))
         known = self.stems.__getitem__

@@ -12,7 +12,7 @@ from aferir.llm import packing, tokens
 
 VOCABULARY = "word_bpe_49k.json"
 WORDS = "Der tag WAS a Long, été. ÉTÉ and; thé end? of! it's all. 数据。 👩‍👩‍👧 x́ <|endoftext|> I'll 3.14, 12:30! ... ΟΔΟΣ. İst ß ½".split()
-ODD = ["", None, "   ", "a\x1cb \x1d c.", "a\u0085b\xa0c　d​e", "?!.x. .a A.B.", "\tEnd.\r\n\r\nEnd.\x0b", "́x ́.", "ªº. ʰ,"]
+ODD = ["", None, "   ", "a\x1cb \x1d c.", "a\u0085b\xa0c　d​e", "?!.x. .a A.B.", "\tEnd.\r\n\r\nEnd.\x0b", "́x ́.", "ªº. ʰ,", "\u212a \u212b. E\u0301T ǅ Σ ΑΣ, ŉ \ufb01", "ÀÉ. \u1e9e! Ⅷ ⓐ"]
 
 
 def made_up_texts() -> list[str | None]:
