@@ -8,12 +8,16 @@ match. Repetitive text collapses into a small dictionary of phrases; sorting the
 suffixes brings equal strings of all documents together, with the first document of each.
 
 Texts are stored once in blocks of a few megabytes. Three passes over the blocks exchange
-compact arrays with the dictionary: which triggers recur, the phrases that have one, and
-which strings of those phrases are known from an earlier document.
+compact arrays with the dictionary: hashes of triggers and phrases, to learn which recur; the
+recurring phrases, with text only where different phrases share a trigger, and then once; and
+which strings of those phrases are known from an earlier document. Phrases and the strings of
+hot triggers are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,36 +31,52 @@ from aferir.session import run_dir
 SPAN = 50
 WINDOW = 16
 PLACES = SPAN - WINDOW + 1  # windows in a span, and most spans in a phrase
+SHIFT = 18  # steps in which a trigger may lie around its anchor
+TRIGGER = SPAN + 1 - SHIFT  # bytes in a trigger
 BLOCK_BYTES = 4 << 20
 DEALT_BYTES = 8 << 20  # text per part of the dictionary
-BROADCAST_BYTES = 32 << 20
+HOT_PHRASES = 10_000  # different phrases of one trigger, beyond which it is hot
 _BYTE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 _TURN = np.uint64(0x5851F42D4C957F2D)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64((1 << 17) - 1)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * _MIX
+    return values ^ (values >> np.uint64(29))
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte: the least hash of the windows in the span that starts there (its
-    trigger), and the hash of the 32 bytes from there on."""
+    """For each byte: the hash of the trigger of the span that starts there, and the hash of the
+    32 bytes from there on.
+
+    The window with the least hash anchors a span. The trigger is the anchor with so much text
+    around it that it still lies in the span, in one of a few fixed positions.
+    """
     size = len(data)
-    data = np.concatenate((data, np.zeros(2 * SPAN, np.uint8)))
+    data = np.concatenate((data, np.zeros(3 * SPAN, np.uint8)))
     trigger, longer = np.empty(size, np.uint64), np.empty(size, np.uint64)
     for first in range(0, size, 1 << 16):
-        part = _BYTE[data[first : min(first + (1 << 16), size) + 2 * SPAN]]
+        n = min(1 << 16, size - first)
+        part = _BYTE[data[first : first + n + 3 * SPAN]]
         turn, width = _TURN, 1
         while width < WINDOW:
             part = part[:-width] * turn + part[width:]
             turn, width = turn * turn & np.uint64(2**64 - 1), 2 * width
-        n = min(1 << 16, size - first)
-        longer[first : first + n] = part[:n] * turn + part[width : width + n]
-        part = (part ^ (part >> np.uint64(32))) * _MIX
-        part ^= part >> np.uint64(29)
+        long = part[:-width] * turn + part[width:]
+        longer[first : first + n] = long[:n]
+        # The low bits hold the place, so that the first of equal windows is the least.
+        part = (_mixed(part) & ~_PLACE) | np.arange(len(part), dtype=np.uint64)
         reach = 1
         while 2 * reach <= PLACES:
             part = np.minimum(part[:-reach], part[reach:])
             reach *= 2
         rest = PLACES - reach
-        trigger[first : first + n] = np.minimum(part[:n], part[rest : rest + n])
+        anchor = (np.minimum(part[:n], part[rest : rest + n]) & _PLACE).astype(np.int64)
+        around = (anchor - np.arange(n)) // SHIFT * SHIFT
+        begin = anchor - around
+        trigger[first : first + n] = long[begin] * _MIX + long[begin + TRIGGER - 2 * WINDOW]
     return trigger, longer
 
 
@@ -83,7 +103,8 @@ class Parse:
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         self.start = np.repeat(at, pieces) + nth * PLACES
         self.spans = np.minimum(np.repeat(stop, pieces) - self.start, PLACES)
-        self.trigger = trigger[self.start]
+        self.trigger = _mixed(trigger[self.start])
+        self.longer = longer
         self.text = np.repeat(text, pieces)
         # Two spans cover a phrase, and two 32-byte hashes cover a span.
         last = self.start + self.spans - 1
@@ -93,27 +114,73 @@ class Parse:
             self.phrase = (self.phrase ^ (self.phrase >> np.uint64(31))) * _MIX + part
         np.seterr(**old)
 
-    def triggers(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct triggers ordered by part, the part of each, and each phrase's trigger."""
-        values, which = np.unique(self.trigger, return_inverse=True)
-        part = (values % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        return values[order], part[order], place[which]
-
-    def dictionary(self, recurs: np.ndarray, part: np.ndarray, which: np.ndarray, ids: np.ndarray):
-        """Distinct phrases with a recurring trigger, ordered by part: the phrases taken, the
-        entry of each, and of each entry one phrase, its part and its smallest document id."""
-        taken = np.flatnonzero(recurs[which])
-        _, first, entry = np.unique(self.phrase[taken], return_index=True, return_inverse=True)
-        order = np.argsort(part[which[taken[first]]], kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        entry, one = place[entry], taken[first[order]]
-        least = np.full(len(one), np.iinfo(np.int64).max)
-        np.minimum.at(least, entry, ids[self.text[taken]])
-        return taken, entry, one, part[which[one]], least
+    def entries(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct phrases ordered by part: one phrase of each, its part, and the entry that
+        each phrase of the block belongs to."""
+        _, first, entry = np.unique(self.phrase, return_index=True, return_inverse=True)
+        order, part = _dealt(self.trigger[first], parts)
+        return first[order], part, _places(order)[entry]
+
+    def questions(self, parts: int, ids: np.ndarray, answers: list | None) -> Questions:
+        """What the block asks the dictionary, given what is known of its entries."""
+        one, part, entry = self.entries(parts)
+        shared, more = _answers(answers, 2 * len(one)).reshape(-1, 2).T
+        whole, loose = np.flatnonzero(shared[entry]), np.flatnonzero((more & ~shared)[entry])
+        kept = one[shared]
+        begin = np.cumsum(self.spans[kept]) - self.spans[kept]
+        number = (np.cumsum(shared) - 1)[entry[whole]]
+        phrases = np.concatenate((whole, loose))
+        at = ranges(self.start[phrases], self.spans[phrases])
+        document = np.repeat(ids[self.text[phrases]], self.spans[phrases])
+        # Spans of hot triggers are asked for one by one, dealt out by their own hash.
+        known = int(self.spans[whole].sum())
+        span = _mixed(self.longer[at[known:]] * _MIX + self.longer[at[known:] + SPAN - 32])
+        span, first, which = np.unique(span, return_index=True, return_inverse=True)
+        order, loose_part = _dealt(span, parts)
+        which = len(kept) + _places(order)[which]
+        question = np.concatenate((np.repeat(number, self.spans[whole]), which))
+        least = np.full(len(kept) + len(span), np.iinfo(np.int64).max)
+        np.minimum.at(least, question, document)
+        return Questions(
+            part=np.concatenate((part[shared], parts + loose_part)),
+            start=np.concatenate((self.start[kept], at[known:][first[order]])),
+            spans=np.concatenate((self.spans[kept], np.ones(len(span), np.int64))),
+            phrase=np.concatenate((self.phrase[kept], span[order])),
+            text=np.concatenate((more[shared], np.zeros(len(span), bool))),
+            least=least,
+            at=at,
+            repeats=document > least[question],
+            answer=np.concatenate((ranges(begin[number], self.spans[whole]), self.spans[kept].sum() + which - len(kept))),
+        )
+
+
+@dataclass
+class Questions:
+    """Phrases, ordered by part, of which a block asks who had their spans before; and the spans
+    of the block that the answers are for."""
+
+    part: np.ndarray
+    start: np.ndarray
+    spans: np.ndarray
+    phrase: np.ndarray
+    text: np.ndarray  # whether this block sends the phrase's text
+    least: np.ndarray  # smallest document id with the phrase in this block
+    at: np.ndarray  # where each span starts
+    repeats: np.ndarray  # whether an earlier document of this block has it
+    answer: np.ndarray  # which of the answers is the span's
+
+
+def _dealt(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the hashes by part, and their parts in that order."""
+    part = (hashes % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return order, part[order]
+
+
+def _places(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
 
 
 def ranges(start: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -143,9 +210,16 @@ def _blocks(batches):
         for first, last in slices(offsets, BLOCK_BYTES):
             ends = (offsets[first + 1 : last + 1] - offsets[first]).astype(np.int64)
             rest = batch.slice(first, last - first).drop_columns(["doc_id", "text"])
-            row = [number, _packed(rest), ids[first:last].astype(np.int64).tobytes(), ends.tobytes()]
-            row.append(data[offsets[first] : offsets[last]].tobytes())
-            yield pa.RecordBatch.from_pylist([dict(zip(("block", "rest", "ids", "ends", "data"), row))])
+            text = data[offsets[first] : offsets[last]].tobytes()
+            row = {
+                "block": number,
+                "size": len(text),
+                "rest": _packed(rest),
+                "ids": ids[first:last].astype(np.int64).tobytes(),
+                "ends": ends.tobytes(),
+                "data": pa.compress(text, "zstd", asbytes=True),
+            }
+            yield pa.RecordBatch.from_pylist([row])
             number += 1
 
 
@@ -153,7 +227,7 @@ def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (
         np.frombuffer(row["ids"], np.int64),
         np.frombuffer(row["ends"], np.int64),
-        np.frombuffer(row["data"], np.uint8),
+        np.frombuffer(pa.decompress(row["data"], row["size"], "zstd", asbytes=True), np.uint8),
     )
 
 
@@ -163,26 +237,35 @@ def _answers(found: list | None, size: int) -> np.ndarray:
     return np.concatenate(bits).astype(bool) if bits else np.zeros(size, bool)
 
 
-def _send_triggers(parts: int):
+def _send_entries(parts: int):
     def send(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 _, ends, data = _read(row)
                 parse = Parse(data, ends)
-                values, part, which = parse.triggers(parts)
-                low, high = np.full(len(values), len(ends)), np.full(len(values), -1)
+                one, part, _ = parse.entries(parts)
+                _, which = np.unique(parse.trigger, return_inverse=True)
+                low, high = np.full(len(which), len(ends)), np.full(len(which), -1)
                 np.minimum.at(low, which, parse.text)
                 np.maximum.at(high, which, parse.text)
                 # 31 bits of the trigger, and whether two texts of this block have it.
-                short = (values >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE)
-                short |= (low != high).astype(np.uint32)
-                rows = [{"part": p, "block": row["block"], "found": short[a:b].tobytes()} for p, a, b in _parts(part)]
+                short = (parse.trigger[one] >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFE)
+                short |= (low != high)[which[one]].astype(np.uint32)
+                phrase = parse.phrase[one]
+                rows = [
+                    {"part": p, "block": row["block"], "trigger": short[a:b].tobytes(), "phrase": phrase[a:b].tobytes()}
+                    for p, a, b in _parts(part)
+                ]
                 if rows:
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int64()), ("block", pa.int64()), ("found", pa.binary())]))
+                    yield pa.RecordBatch.from_pylist(rows, _arrow("trigger", "phrase"))
 
     return send
 
 
+def _arrow(*names: str) -> pa.Schema:
+    return pa.schema([("part", pa.int64()), ("block", pa.int64())] + [(name, pa.binary()) for name in names])
+
+
 _ANSWER = "block long, part long, n int, bits binary"
 _ANSWER_ARROW = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("n", pa.int32()), ("bits", pa.binary())])
 
@@ -195,14 +278,31 @@ def _answer(table: pa.Table, sizes: list[int], bits: np.ndarray) -> pa.Table:
     return pa.Table.from_pylist(rows, _ANSWER_ARROW)
 
 
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
 def _recurring(table: pa.Table) -> pa.Table:
-    """Which triggers occur in more than one text."""
-    found = [np.frombuffer(f, np.uint32) for f in table["found"].to_pylist()]
-    short = np.concatenate(found)
-    _, which, counts = np.unique(short >> np.uint32(1), return_inverse=True, return_counts=True)
-    shared = counts > 1
+    """Two bits for each entry: is its trigger in more than one text, and must this block send
+    the phrase's text, because other phrases have the trigger too and no block before it has
+    the phrase? The second bit alone marks a hot trigger."""
+    short, phrase = _joined(table, "trigger", np.uint32), _joined(table, "phrase", np.uint64)
+    sizes = [len(found) // 4 for found in table["trigger"].to_pylist()]
+    block = np.repeat(np.arange(len(sizes)), sizes)
+    triggers, which = np.unique(short >> np.uint32(1), return_inverse=True)
+    low, high = np.full(len(triggers), len(sizes)), np.full(len(triggers), -1)
+    np.minimum.at(low, which, block)
+    np.maximum.at(high, which, block)
+    shared = low != high
     shared[which[(short & np.uint32(1)).astype(bool)]] = True
-    return _answer(table, [len(f) for f in found], shared[which])
+    _, first = np.unique(phrase, return_index=True)
+    phrases = np.bincount(which[first], minlength=len(triggers))
+    hot = shared & (phrases > HOT_PHRASES)
+    bits = np.zeros((len(short), 2), bool)
+    bits[:, 0] = (shared & ~hot)[which]
+    bits[first, 1] = (shared & (phrases > 1))[which[first]]
+    bits[hot[which], 1] = True
+    return _answer(table, [2 * size for size in sizes], bits.ravel())
 
 
 def _send_phrases(parts: int):
@@ -210,64 +310,53 @@ def _send_phrases(parts: int):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, ends, data = _read(row)
-                parse = Parse(data, ends)
-                values, part, which = parse.triggers(parts)
-                recurs = _answers(row["recurs"], len(values))
-                _, _, one, part, least = parse.dictionary(recurs, part, which, ids)
+                asked = Parse(data, ends).questions(parts, ids, row["recurs"])
                 rows = []
-                for p, a, b in _parts(part):
-                    spans = parse.spans[one[a:b]]
-                    text = data[ranges(parse.start[one[a:b]], spans + SPAN - 1)]
+                for p, a, b in _parts(asked.part):
+                    sent = asked.text[a:b]
+                    text = ranges(asked.start[a:b][sent], asked.spans[a:b][sent] + SPAN - 1)
                     rows.append(
                         {
                             "part": p,
                             "block": row["block"],
-                            "spans": spans.astype(np.uint8).tobytes(),
-                            "least": least[a:b].tobytes(),
-                            "text": text.tobytes(),
+                            "spans": (2 * asked.spans[a:b] + sent).astype(np.uint8).tobytes(),
+                            "least": asked.least[a:b].tobytes(),
+                            "phrase": asked.phrase[a:b].tobytes(),
+                            "text": data[text].tobytes(),
                         }
                     )
                 if rows:
-                    names = [("part", pa.int64()), ("block", pa.int64())] + [(n, pa.binary()) for n in ("spans", "least", "text")]
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema(names))
+                    yield pa.RecordBatch.from_pylist(rows, _arrow("spans", "least", "phrase", "text"))
 
     return send
 
 
 def _known_earlier(table: pa.Table) -> pa.Table:
-    """For each span of each phrase: does a document before the phrase's first one have it?
+    """For each span of each phrase: does a document before the block's first one have it?
 
-    The phrases of all blocks form the dictionary. Its suffixes, cut to a span, are sorted,
+    The phrases of all blocks form the dictionary. A phrase that shares its trigger with no
+    other is only compared by its hash. The suffixes of the others, cut to a span, are sorted,
     so that equal spans are neighbours.
     """
-    spans, least, numbers, entries = [], [], [], {}
-    for many, ids, text in zip(table["spans"].to_pylist(), table["least"].to_pylist(), table["text"].to_pylist()):
-        spans.append(np.frombuffer(many, np.uint8).astype(np.int64))
-        least.append(np.frombuffer(ids, np.int64))
-        at = 0
-        for size in (spans[-1] + SPAN - 1).tolist():
-            numbers.append(entries.setdefault(text[at : at + size], len(entries)))
-            at += size
-    sizes = [int(s.sum()) for s in spans]
-    many, first, numbers = np.concatenate(spans), np.concatenate(least), np.array(numbers)
-    earliest = np.full(len(entries), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, numbers, first)
-    corpus = np.frombuffer(b"".join(entries), np.uint8)
-    lengths = np.fromiter(map(len, entries), np.int64, len(entries))
-    entry_spans = lengths - SPAN + 1
-    begins = np.cumsum(lengths) - lengths
-    suffixes = np.lib.stride_tricks.sliding_window_view(corpus, SPAN)[ranges(begins, entry_spans)]
-    suffixes = np.ascontiguousarray(suffixes).view(f"S{SPAN}").ravel()
-    order = np.argsort(suffixes)
-    ranked = suffixes[order]
-    new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    run = np.cumsum(new) - 1
-    document = np.repeat(earliest, entry_spans)
-    smallest = np.minimum.reduceat(document[order], np.flatnonzero(new))
-    of_span = np.empty(len(order), np.int64)
-    of_span[order] = smallest[run]
-    where = ranges((np.cumsum(entry_spans) - entry_spans)[numbers], many)
-    return _answer(table, sizes, of_span[where] < np.repeat(first, many))
+    many, least = _joined(table, "spans", np.uint8).astype(np.int64), _joined(table, "least", np.int64)
+    sent, many = np.flatnonzero(many & 1), many >> 1
+    _, one, phrase = np.unique(_joined(table, "phrase", np.uint64), return_index=True, return_inverse=True)
+    earliest = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, phrase, least)
+    of_span = np.repeat(earliest, many[one])
+    begin = np.cumsum(many[one]) - many[one]
+    if len(sent):
+        lengths = many[sent] + SPAN - 1
+        suffixes = np.lib.stride_tricks.sliding_window_view(_joined(table, "text", np.uint8), SPAN)
+        suffixes = suffixes[ranges(np.cumsum(lengths) - lengths, many[sent])].view(f"S{SPAN}").ravel()
+        place = ranges(begin[phrase[sent]], many[sent])
+        order = np.argsort(suffixes)
+        ranked = suffixes[order]
+        new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+        smallest = np.minimum.reduceat(of_span[place[order]], np.flatnonzero(new))
+        of_span[place[order]] = smallest[np.cumsum(new) - 1]
+    sizes = np.add.reduceat(many, np.cumsum([0] + [len(x) for x in table["spans"].to_pylist()])[:-1]).tolist()
+    return _answer(table, sizes, of_span[ranges(begin[phrase], many)] < np.repeat(least, many))
 
 
 def _whole_characters(gone: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -284,17 +373,10 @@ def _cut(parts: int, whole_characters: bool):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, ends, data = _read(row)
-                parse = Parse(data, ends)
-                values, part, which = parse.triggers(parts)
-                recurs = _answers(row["recurs"], len(values))
-                taken, entry, one, _, least = parse.dictionary(recurs, part, which, ids)
-                known = _answers(row["known"], int(parse.spans[one].sum()))
-                spans = parse.spans[taken]
-                first = np.cumsum(parse.spans[one]) - parse.spans[one]
-                later = np.repeat(ids[parse.text[taken]] > least[entry], spans)
-                repeats = later | known[ranges(first[entry], spans)]
+                asked = Parse(data, ends).questions(parts, ids, row["recurs"])
+                known = _answers(row["known"], int(asked.spans.sum()))
                 begun = np.zeros(len(data) + SPAN, np.int32)
-                begun[ranges(parse.start[taken], spans)[repeats] + SPAN] = 1
+                begun[asked.at[asked.repeats | known[asked.answer]] + SPAN] = 1
                 begun = np.cumsum(begun)
                 gone = begun[SPAN:] > begun[:-SPAN]
                 if whole_characters:
@@ -330,10 +412,9 @@ def _without(ids: np.ndarray, ends: np.ndarray, data: np.ndarray, gone: np.ndarr
 
 
 def _returned(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    """Give each block its answers; they are broadcast only while they are small."""
+    """Give each block its answers, by the same plan at every size."""
     lists = answers.groupBy("block").agg(F.collect_list(F.struct("part", "n", "bits")).alias(name))
-    size = answers.agg(F.sum(F.octet_length("bits") + 32)).first()[0] or 0
-    return blocks.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "block", "left")
+    return blocks.join(lists.hint("shuffle_hash"), "block", "left")
 
 
 def remove_repeated_spans(
@@ -357,14 +438,14 @@ def remove_repeated_spans(
         df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    blocks = stored(rows.mapInArrow(_blocks, "block long, rest binary, ids binary, ends binary, data binary"), "blocks")
-    total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    blocks = stored(rows.mapInArrow(_blocks, "block long, size long, rest binary, ids binary, ends binary, data binary"), "blocks")
+    total = blocks.agg(F.sum("size")).first()[0] or 0
     parts = int(total // DEALT_BYTES) + 8
-    sent = blocks.mapInArrow(_send_triggers(parts), "part long, block long, found binary")
+    sent = blocks.mapInArrow(_send_entries(parts), "part long, block long, trigger binary, phrase binary")
     recurring = stored(sent.groupBy("part").applyInArrow(_recurring, _ANSWER), "recurring")
     informed = _returned(blocks, recurring, "recurs")
     phrases = informed.mapInArrow(
-        _send_phrases(parts), "part long, block long, spans binary, least binary, text binary"
+        _send_phrases(parts), "part long, block long, spans binary, least binary, phrase binary, text binary"
     )
     known = stored(phrases.groupBy("part").applyInArrow(_known_earlier, _ANSWER), "known")
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
