@@ -45,7 +45,7 @@ def token_pieces(
         encoder = once_per_process(lambda: SpacelessEncoder(shared.value, False), path)
         for batch in batches:
             data, ends = text_bytes(batch.column("text"))
-            for first, last in slices(ends, 4 << 20):
+            for first, last in slices(ends, 256 << 10):  # words that stay in the processor's cache
                 texts = [data[ends[i] : ends[i + 1]].tobytes().decode() for i in range(first, last)]
                 rows = []
                 for row, ids in enumerate(encoder.encode(texts), first):

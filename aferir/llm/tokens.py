@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import compress
 from operator import add
 from unicodedata import is_normalized
 
@@ -31,7 +32,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def _is_plain(word: str) -> bool:
     """Whether a lower-case word has letters only, and none that depend on their neighbours or
     have another spelling."""
-    return word.isalpha() and (word.isascii() or ("ς" not in word and "σ" not in word and is_normalized("NFC", word)))
+    return word.isalpha() and "ς" not in word and "σ" not in word and is_normalized("NFC", word)
 
 
 class Encoder:
@@ -101,12 +102,11 @@ class SpacelessEncoder(Encoder):
     def _learn(self, words: list[str]) -> None:
         stems = [word.rstrip(MARKS) for word in words]
         lower = [stem.lower() for stem in stems]
-        plain = [_is_plain(stem) for stem in lower]
+        plain = [stem.isalpha() if stem.isascii() else _is_plain(stem) for stem in lower]
         marks = [word[len(stem) :] if is_plain else "" for word, stem, is_plain in zip(words, stems, plain)]
+        letters = list(set(compress(lower, plain)).difference(self.stems))
         stems = [stem if is_plain else word for word, stem, is_plain in zip(words, lower, plain)]
-        new = set(stems).union(marks).difference(self.stems)
-        letters = list(new.intersection(stem for stem, is_plain in zip(stems, plain) if is_plain))
-        others = list(new.difference(letters))
+        others = list(set(marks).union(word for word, is_plain in zip(words, plain) if not is_plain).difference(self.stems))
         self.stems.update(zip(letters, self._encode_letters(letters)))
         self.stems.update(zip(others, self._encode(others)))
         known = self.stems.__getitem__
