@@ -17,10 +17,16 @@ TOXIC_AT = 0.7
 GOOD_AT = 0.3
 
 
+def _leading(df: DataFrame, *names: str) -> DataFrame:
+    """The named columns first, the others after them."""
+    return df.select(*names, *(name for name in df.columns if name not in names))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of nearly equal bytes, equal texts together."""
     shards = sharding.balanced_shards(read_table(spark, data_dir, "documents"), 8)
-    return shards.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+    shards = shards.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+    return _leading(shards, "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +34,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     sample, share = labelled_sample(docs, labels.where(fold(3) != 1), "toxic", 3000, 4000)
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample, share))
-    return toxicity.with_decision(scores, TOXIC_AT).withColumn("held_out", F.coalesce(fold(3) == 1, F.lit(False)))
+    scored = toxicity.with_decision(scores, TOXIC_AT).withColumn("held_out", F.coalesce(fold(3) == 1, F.lit(False)))
+    return _leading(scored, "doc_id", "held_out", "score", "predicted")
 
 
 def fitted_quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
@@ -41,7 +48,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled rows outside fold 0 of 5."""
     docs = read_table(spark, data_dir, "documents")
     scores = quality_classifier.score_quality(docs, fitted_quality_model(docs, read_table(spark, data_dir, "labels")))
-    return toxicity.with_decision(scores, GOOD_AT).withColumn("held_out", F.coalesce(fold(5) == 0, F.lit(False)))
+    scored = toxicity.with_decision(scores, GOOD_AT).withColumn("held_out", F.coalesce(fold(5) == 0, F.lit(False)))
+    return _leading(scored, "doc_id", "held_out", "score", "predicted")
 
 
 def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +71,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule ledger of every document with the verdict of the current policy."""
     ledger = quality_rules.rule_ledger(read_table(spark, data_dir, "documents"))
-    return ledger.withColumn("base_failed", quality_rules.fails("base")).withColumn(
-        "kept", ~quality_rules.fails("v1")
-    )
+    judged = ledger.withColumn("base_failed", quality_rules.fails("base")).withColumn("kept", ~quality_rules.fails("v1"))
+    measured = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return _leading(judged, "doc_id", *measured, "base_failed", "kept")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
