@@ -30,16 +30,15 @@ from aferir.sources import archives as arc
 def survey_stream(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (those matching ``pattern``), with the
-    schema read once from the files present."""
-    reader = spark.read
+    """Stream the Parquet files of ``folder``, with the schema read once from the files present.
+
+    With a ``pattern``, only what matches it inside the folder is read: files, or folders
+    that hold the files of a table."""
+    path = f"{folder.rstrip('/')}/{pattern}" if pattern else folder
     stream = spark.readStream
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-        stream = stream.option("pathGlobFilter", pattern)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    return stream.schema(reader.parquet(folder).schema).parquet(folder)
+    return stream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:

@@ -23,6 +23,16 @@ def test_period_counts_stream(spark, sf01):
     compare_with_sql(jobs.stream_period_counts(spark, sf01), jobs.MONTHLY_FUEL_COUNTS_SQL, sf01)
 
 
+def test_tables_stored_as_folders_are_streamed(spark, sf001):
+    folder = run_dir(spark, "test_stream_folder")
+    for name in ("survey_rows", "fuel_prices"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    compare_with_sql(jobs.stream_null_profile(spark, folder), profiling.NULL_PROFILE_SQL, sf001)
+    compare_with_sql(jobs.stream_period_counts(spark, folder), jobs.MONTHLY_FUEL_COUNTS_SQL, sf001)
+    appended = jobs.stream_clean_append(spark, folder, files_per_batch=1)
+    assert appended.count() == len(duck(sf001).sql(loading.LOAD_ROWS_SQL).fetchall())
+
+
 def test_clean_append_resumes_without_loss_or_repeat(spark, sf01):
     raw = read_table(spark, sf01, "survey_rows")
     source = f"{run_dir(spark, 'test_stream_source')}"
