@@ -28,9 +28,11 @@ def station_versions(clean: DataFrame) -> DataFrame:
 
     dates = Window.partitionBy("cnpj").orderBy("data_coleta")
     before = dates.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = dates.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Without an earlier value, the station's first one is the nearest later one. A frame from
+    # each row to the end would be read anew for every row.
+    whole = dates.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = days.withColumns(
-        {a: F.coalesce(F.last(a, True).over(before), F.first(a, True).over(after)) for a in ATTRIBUTES}
+        {a: F.coalesce(F.last(a, True).over(before), F.first(a, True).over(whole)) for a in ATTRIBUTES}
     ).withColumn("state", F.struct(*ATTRIBUTES))
     changed = ~F.col("state").eqNullSafe(F.lag("state").over(dates))
     runs = known.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(before).cast("int"))
@@ -57,10 +59,10 @@ def with_station_version(prices: DataFrame, versions: DataFrame) -> DataFrame:
     # Dates and the starts of versions in one order; rows of one day see each other.
     days = Window.partitionBy("cnpj").orderBy("data_coleta")
     upto = days.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    onwards = days.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = days.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lookup = (
         starts.unionByName(dates.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        .withColumn("found", F.coalesce(F.last("found", True).over(upto), F.first("found", True).over(onwards)))
+        .withColumn("found", F.coalesce(F.last("found", True).over(upto), F.first("found", True).over(whole)))
         .where("asked and found is not null")
         .select("cnpj", "data_coleta", "found")
     )

@@ -1,15 +1,23 @@
 """Work and memory per task stay in proportion when tables grow. Rows are made up for the tests."""
 
+import datetime
 
 
 from aferir.llm import line_dedup
 from aferir.operators import joins
+from aferir.operators.station_versions import ATTRIBUTES, station_versions, with_station_version
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def surveyed(spark, rows):
+    columns = ("cnpj", "data_coleta", "regiao", *ATTRIBUTES)
+    full = [(c, datetime.date(2024, 1, day), "S", name, "RS", None, "B", None, brand) for c, day, name, brand in rows]
+    return spark.createDataFrame(full, ", ".join(f"{n} {'date' if n == 'data_coleta' else 'string'}" for n in columns))
+
+
 def test_many_listed_hashes_find_the_same_rows(spark):
     rows = spark.range(5000).select(F.xxhash64("id").alias("id"), F.col("id").alias("n"))
     listed = rows.where("n % 7 = 0").select("id")
@@ -27,3 +35,14 @@ def test_line_text_is_not_copied_per_key(spark, monkeypatch):
     alike = line_dedup.lines_sharing_segments(table, 2)
     assert {row["line"] for row in alike.collect()} == set(lines)
     assert "Generate explode" not in plan(alike)
+
+
+def test_station_windows_read_each_row_once(spark):
+    clean = surveyed(spark, [("1", 3, None, "A"), ("1", 5, "Posto", "A"), ("1", 9, None, "B"), ("2", 4, None, "A")])
+    versions = station_versions(clean)
+    prices = clean.select("cnpj", "data_coleta").withColumn("id", F.lit(1))
+    found = with_station_version(prices, versions)
+    known = sorted(tuple(r[c] or "" for c in ("cnpj", "revenda", "bandeira")) for r in versions.collect())
+    assert [tuple(map(str.lower, row)) for row in known] == [("1", "posto", "a"), ("1", "posto", "b"), ("2", "", "a")]
+    # A frame from the current row to the end is read anew for every row.
+    assert "currentrow$(), unboundedfollowing$()" not in plan(versions) + plan(found)
