@@ -124,6 +124,15 @@ def clean_prices(
     return parsed.where(keep)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One copy of each row, null equal to null.
+
+    Rows are dealt out by all columns before they are compared: Parquet packs millions of
+    survey rows into one input split, too many for a task to hold.
+    """
+    return rows.repartition(*rows.columns).distinct()
+
+
 def load_rows(clean: DataFrame) -> DataFrame:
     """The nine load columns with the target's price type (rounded half away from zero)."""
     return clean.select(

@@ -80,10 +80,9 @@ def deduplicate_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table with exact repeats removed and return it.
 
     Rows compare on all fourteen clean columns, so raw spellings that clean to the
-    same row count as one. One shuffle on the whole row; its map-side stage
-    already merges repeats within each input split.
+    same row count as one.
     """
-    distinct = clean_survey(spark, data_dir).distinct()
+    distinct = ops.distinct_rows(clean_survey(spark, data_dir))
     out = run_dir(spark, "deduplicate_clean_rows")
     distinct.write.mode("overwrite").parquet(out)
     return spark.read.schema(distinct.schema).parquet(out)

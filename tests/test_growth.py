@@ -5,6 +5,7 @@ import datetime
 
 from aferir.llm import line_dedup
 from aferir.operators import joins
+from aferir.operators.clean import distinct_rows
 from aferir.operators.station_versions import ATTRIBUTES, station_versions, with_station_version
 
 
@@ -46,3 +47,11 @@ def test_station_windows_read_each_row_once(spark):
     assert [tuple(map(str.lower, row)) for row in known] == [("1", "posto", "a"), ("1", "posto", "b"), ("2", "", "a")]
     # A frame from the current row to the end is read anew for every row.
     assert "currentrow$(), unboundedfollowing$()" not in plan(versions) + plan(found)
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), (None, 2), ("b", None)], "x string, y int")
+    distinct = distinct_rows(rows)
+    assert sorted(distinct.collect(), key=str) == sorted([("a", 1), (None, 2), ("b", None)], key=str)
+    text = plan(distinct)
+    assert "HashAggregate" not in text[text.index("Exchange") :]
