@@ -7,6 +7,7 @@ from aferir.llm import line_dedup
 from aferir.operators import joins
 from aferir.operators.clean import distinct_rows
 from aferir.operators.station_versions import ATTRIBUTES, station_versions, with_station_version
+from aferir.plans import loading
 
 
 def plan(df) -> str:
@@ -55,3 +56,18 @@ def test_rows_are_dealt_out_before_they_are_compared(spark):
     assert sorted(distinct.collect(), key=str) == sorted([("a", 1), (None, 2), ("b", None)], key=str)
     text = plan(distinct)
     assert "HashAggregate" not in text[text.index("Exchange") :]
+
+
+def test_loads_gather_rows_by_half_year(spark, sf001):
+    name = loading.working_target(spark, sf001)
+    last = tgt.max_id(spark, name)
+    rows = spark.range(600).select(
+        *[F.lit("1").alias(c) for c in ("revenda", "cnpj", "regiao", "uf", "cidade", "produto")],
+        F.expr("date_add(date'2031-01-01', cast(id % 360 as int))").alias("data_coleta"),
+        F.lit(1.5).alias("valor_venda"),
+        F.lit("B").alias("bandeira"),
+    )
+    tgt.append(spark, name, tgt.prepare_load(rows.repartition(6), last))
+    added = tgt.target_rows(spark, name).where(F.col("id") > last)
+    assert added.count() == 600
+    assert added.select(F.input_file_name()).distinct().count() == 2
