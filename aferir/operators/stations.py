@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aferir.functions import is_station
+from aferir.operators.joins import broadcast_if_small
 
 ATTRIBUTES = ("revenda", "regiao", "uf", "cidade", "bairro", "cep", "bandeira")
 
@@ -19,30 +20,18 @@ def latest_attributes(clean: DataFrame) -> DataFrame:
     """Per station: first and last survey dates, rows, and each descriptive attribute
     as of the last date (the greatest non-null value among that date's rows).
 
-    ``max(struct(date, value))`` orders by date, then by value with nulls lowest,
-    so one partial aggregation yields the latest date's greatest non-null value.
+    Dates and counts come first, from an aggregate that holds a few numbers per station.
+    Only rows of a station's last date then take part in the search for its greatest values.
     """
-    latest = {
-        a: F.max(F.struct(F.col("data_coleta").alias("d"), F.col(a).alias("v"))).alias(f"__{a}")
-        for a in ATTRIBUTES
-    }
-    agg = (
-        clean.where(is_station("cnpj"))
-        .groupBy("cnpj")
-        .agg(
-            F.min("data_coleta").alias("first_seen"),
-            F.max("data_coleta").alias("last_seen"),
-            F.count(F.lit(1)).alias("rows"),
-            *latest.values(),
-        )
-    )
-    return agg.select(
-        "cnpj",
-        "first_seen",
-        "last_seen",
-        "rows",
-        *[F.col(f"__{a}.v").alias(a) for a in ATTRIBUTES],
+    surveyed = clean.where(is_station("cnpj"))
+    seen = surveyed.groupBy("cnpj").agg(
+        F.min("data_coleta").alias("first_seen"),
+        F.max("data_coleta").alias("last_seen"),
+        F.count(F.lit(1)).alias("rows"),
     )
+    seen = broadcast_if_small(seen)
+    latest = surveyed.join(seen, "cnpj").where(F.col("data_coleta").eqNullSafe(F.col("last_seen")))
+    return latest.groupBy("cnpj", "first_seen", "last_seen", "rows").agg(*[F.max(a).alias(a) for a in ATTRIBUTES])
 
 
 def brand_history(clean: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime
 
 
 from aferir.llm import line_dedup
-from aferir.operators import joins
+from aferir.operators import joins, stations
 from aferir.operators.clean import distinct_rows
 from aferir.operators.station_versions import ATTRIBUTES, station_versions, with_station_version
 from aferir.plans import loading
@@ -50,6 +50,16 @@ def test_station_windows_read_each_row_once(spark):
     assert "currentrow$(), unboundedfollowing$()" not in plan(versions) + plan(found)
 
 
+def test_only_rows_of_the_last_date_are_searched_for_attributes(spark):
+    clean = surveyed(spark, [("1", 3, "Z", "Z"), ("1", 5, "Posto", None), ("1", 5, "Auto", None), ("2", 4, None, "A")])
+    latest = stations.latest_attributes(clean)
+    found = {r["cnpj"]: (r["first_seen"].day, r["last_seen"].day, r["rows"], r["revenda"], r["bandeira"]) for r in latest.collect()}
+    assert found == {"1": (3, 5, 3, "Posto", None), "2": (4, 4, 1, None, "A")}
+    # Texts are compared above the join that keeps the rows of the last date, never below it.
+    text = plan(latest)
+    assert "max(revenda" in text[: text.index("Join")] and "max(revenda" not in text[text.index("Join") :]
+
+
 def test_rows_are_dealt_out_before_they_are_compared(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), (None, 2), ("b", None)], "x string, y int")
     distinct = distinct_rows(rows)
