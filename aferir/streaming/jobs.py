@@ -34,7 +34,8 @@ def survey_stream(
 
     With a ``pattern``, only what matches it inside the folder is read: files, or folders
     that hold the files of a table."""
-    path = f"{folder.rstrip('/')}/{pattern}" if pattern else folder
+    # In braces any name is a pattern, which may match a single file too.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}" if pattern else folder
     stream = spark.readStream
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
