@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import zlib
 from collections import defaultdict
 
@@ -51,3 +52,12 @@ def test_forgotten_words_are_learnt_again(monkeypatch):
         encoder = tokens.SpacelessEncoder(file.read(), False)
     found = [np.frombuffer(encoder.encode([text or ""])[0], "<u4").tolist() + [1] for text in made_up_texts()]
     assert found == expected_ids()
+
+
+def test_letters_are_encoded_once_whatever_punctuation_follows():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        encoder = tokens.SpacelessEncoder(file.read(), False)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    text = " ".join(word + mark for word in ("Sample", "größer", "слово", "言葉") for mark in ["", *string.punctuation, "')", "'%s"])
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert [stem for stem in encoder.stems if stem.startswith("sample")] == ["sample"]
